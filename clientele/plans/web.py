@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientele.operators import funnel, products, session_tables, traffic
+from clientele.operators import funnel, graphs, products, session_tables, sketches, traffic
 from clientele.plans.common import compact_date_sql, load
 from clientele.runtime import new_run_dir
 from clientele.sources import write_partitioned
 
+# Columns that split one busy shard across several writing tasks.
+SPREAD = ["fullVisitorId", "visitId"]
+
 ANCHOR_PRODUCT = "Quokka Men's Classic Crewneck Navy"
 
 _ANCHOR_SQL = ANCHOR_PRODUCT.replace("'", "''")
@@ -380,14 +383,16 @@ def product_affinity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_session_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one flat row per hit, partitioned by shard; return the written table."""
     flat = session_tables.flatten_session_hits(_sessions(spark, data_dir))
-    path = write_partitioned(flat, f"{new_run_dir(spark, 'flatten_session_hits')}/hits")
+    path = write_partitioned(flat, f"{new_run_dir(spark, 'flatten_session_hits')}/hits",
+                             spread=SPREAD)
     return spark.read.schema(flat.schema).parquet(path).select(*flat.columns)
 
 
 def flatten_hit_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one flat row per product in a hit, partitioned by shard; return it."""
     flat = session_tables.flatten_hit_products(_sessions(spark, data_dir))
-    path = write_partitioned(flat, f"{new_run_dir(spark, 'flatten_hit_products')}/products")
+    path = write_partitioned(flat, f"{new_run_dir(spark, 'flatten_hit_products')}/products",
+                             spread=SPREAD)
     return spark.read.schema(flat.schema).parquet(path).select(*flat.columns)
 
 
@@ -402,5 +407,25 @@ def dedup_session_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = _sessions(spark, data_dir)
     run = new_run_dir(spark, "dedup_session_rows")
     counted = session_tables.session_copies(sessions).checkpoint()
-    write_partitioned(counted.drop("copies"), f"{run}/sessions")
+    write_partitioned(counted.drop("copies"), f"{run}/sessions", spread=SPREAD)
     return counted.select("fullVisitorId", "visitId", "visitStartTime", "shard", "copies")
+
+
+def approx_monthly_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and estimated distinct visitors per month (within 2%)."""
+    return sketches.approx_monthly_visitors(_sessions(spark, data_dir))
+
+
+def approx_pageview_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate pageview percentiles per session for each traffic source."""
+    return sketches.approx_pageview_quantiles(_sessions(spark, data_dir))
+
+
+def product_copurchase_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products grouped into communities linked by shared buyers."""
+    return graphs.product_copurchase_components(_sessions(spark, data_dir))
+
+
+def page_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site pages ranked by a random-surfer score over in-session transitions."""
+    return graphs.page_transition_rank(_sessions(spark, data_dir))

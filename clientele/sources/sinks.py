@@ -39,20 +39,28 @@ def write_table(df: DataFrame, target: str, partition_by: list[str] | None = Non
     return target
 
 
-def write_partitioned(df: DataFrame, target: str, column: str = "shard") -> str:
-    """Write ``df`` partitioned by ``column``.
+def _clustered(df: DataFrame, column: str, spread: list[str] | None) -> DataFrame:
+    """Range-partition on ``column`` then ``spread``.
 
-    Rows are sorted by ``column`` inside each task, so a task keeps one
-    file open at a time. There is no shuffle by ``column``: a day holding a
-    third of the rows would otherwise land in a single task.
+    Each task then holds a contiguous run of ``column`` values and writes
+    one file per value it holds, instead of every task writing a file into
+    every folder. The ``spread`` columns let the range partitioner split a
+    value that holds a large share of the rows across several tasks.
     """
+    return df.repartitionByRange(column, *(spread or []))
+
+
+def write_partitioned(df: DataFrame, target: str, column: str = "shard",
+                      spread: list[str] | None = None) -> str:
+    """Write ``df`` as Parquet partitioned by ``column`` (see ``_clustered``)."""
     refuse_overlap(df, target)
-    (df.sortWithinPartitions(column)
+    (_clustered(df, column, spread)
        .write.mode("errorifexists").partitionBy(column).parquet(target))
     return target
 
 
-def overwrite_partitions(df: DataFrame, target: str, column: str = "shard") -> str:
+def overwrite_partitions(df: DataFrame, target: str, column: str = "shard",
+                         spread: list[str] | None = None) -> str:
     """Replace exactly the ``column`` partitions present in ``df``.
 
     Dynamic partition overwrite stages the new files and swaps the touched
@@ -60,7 +68,7 @@ def overwrite_partitions(df: DataFrame, target: str, column: str = "shard") -> s
     a rerun of the same data leaves the same table.
     """
     refuse_overlap(df, target)
-    (df.sortWithinPartitions(column)
+    (_clustered(df, column, spread)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(column).parquet(target))
     return target
