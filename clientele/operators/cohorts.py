@@ -194,3 +194,81 @@ def purchase_integrity_report(first_purchases: DataFrame, purchases: DataFrame)
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("col.check", "col.rows")
+
+
+# Incremental retention: the table is kept current as purchase batches arrive.
+# Derived state lives under one job folder:
+#   members/        cohort members (user, cohort month) of the chosen line
+#   sizes/          cohort sizes
+#   pairs/batch=b   distinct (cohort, offset, user) triples contributed by batch b
+#   retention/batch=b   the retention table after batch b
+PAIRS_SCHEMA = "cohort_start DATE, month_diff INT, user_id STRING, batch STRING"
+RETENTION_SCHEMA = ("cohort_start DATE, cohort_month STRING, month_diff INT, cohort_size BIGINT, "
+                    "num_repurchasers BIGINT, retention_rate DOUBLE")
+
+
+def start_incremental_retention(spark, job_dir: str, first_purchases: DataFrame,
+                                product_line: str = RESTAURANT) -> None:
+    """Record the cohorts from the first-purchase batch (once; reruns keep them)."""
+    from clientele.sources import snapshots
+    firsts = (parsed_first_purchases(first_purchases)
+              .where(F.col("product_line") == F.lit(product_line))
+              .withColumn("cohort_start", F.trunc("first_date", "month")))
+    if not snapshots.is_committed(spark, f"{job_dir}/members"):
+        (firsts.select("user_id", "cohort_start").distinct()
+         .write.mode("overwrite").parquet(f"{job_dir}/members"))
+    if not snapshots.is_committed(spark, f"{job_dir}/sizes"):
+        (firsts.groupBy("cohort_start").agg(F.count(F.lit(1)).alias("cohort_size"))
+         .write.mode("overwrite").parquet(f"{job_dir}/sizes"))
+
+
+def apply_purchase_batch(spark, job_dir: str, batch_id: str, purchases: DataFrame) -> str:
+    """Merge one batch of later purchases into the retention table.
+
+    The batch's (cohort, offset, user) triples are stored; the cells the
+    batch touches are recounted from the stored triples of this and
+    earlier batches (never from raw files) and merged over the previous
+    table. Distinct users make overlaps between batches harmless, and a
+    committed batch is skipped, so reruns and restarts never double count.
+    Returns the path of the table after this batch.
+    """
+    from clientele.sources import snapshots
+    table_dir, pairs_dir = f"{job_dir}/retention", f"{job_dir}/pairs"
+    target = snapshots.snapshot_path(table_dir, batch_id)
+    if snapshots.is_committed(spark, target):
+        return target
+    members = spark.read.parquet(f"{job_dir}/members")
+    sizes = spark.read.parquet(f"{job_dir}/sizes")
+    triples = (members.join(purchase_months(purchases), "user_id")
+               .withColumn("month_diff", diff_calendar_months("purchase_month", "cohort_start"))
+               .where(F.col("month_diff") != 0)
+               .select("cohort_start", "month_diff", "user_id").distinct())
+    triples.write.mode("overwrite").parquet(snapshots.snapshot_path(pairs_dir, batch_id))
+    cell = ["cohort_start", "month_diff"]
+    stored = spark.read.schema(PAIRS_SCHEMA).parquet(pairs_dir).where(F.col("batch") <= batch_id)
+    touched = stored.where(F.col("batch") == batch_id).select(*cell).distinct()
+    cells = (stored.join(touched, cell, "left_semi")
+             .groupBy(*cell).agg(F.count_distinct("user_id").alias("num_repurchasers"))
+             .join(sizes, "cohort_start")
+             .select("cohort_start", format_month_year("cohort_start").alias("cohort_month"),
+                     "month_diff", "cohort_size", "num_repurchasers",
+                     round_half_up_ratio("num_repurchasers", "cohort_size", 4)
+                     .alias("retention_rate")))
+    previous = snapshots.latest_before(spark, table_dir, batch_id)
+    if previous is not None:
+        kept = spark.read.schema(RETENTION_SCHEMA).parquet(previous).join(touched, cell,
+                                                                          "left_anti")
+        cells = kept.unionByName(cells)
+    cells.write.mode("overwrite").parquet(target)
+    return target
+
+
+def incremental_retention_table(spark, job_dir: str) -> DataFrame:
+    """The current retention table, sorted by cohort in time order, then offset."""
+    from clientele.sources import snapshots
+    latest = snapshots.latest_before(spark, f"{job_dir}/retention")
+    table = (spark.read.schema(RETENTION_SCHEMA).parquet(latest) if latest
+             else spark.createDataFrame([], RETENTION_SCHEMA))
+    return (table.orderBy("cohort_start", "month_diff")
+            .select("cohort_month", "month_diff", "cohort_size", "num_repurchasers",
+                    "retention_rate"))

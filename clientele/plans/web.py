@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientele.operators import funnel, graphs, products, session_tables, sketches, traffic
+from clientele.operators import funnel, graphs, loading, products, session_tables, sketches, traffic
 from clientele.plans.common import compact_date_sql, load
 from clientele.runtime import new_run_dir
 from clientele.sources import write_partitioned
@@ -429,3 +429,26 @@ def product_copurchase_components(spark: SparkSession, data_dir: str) -> DataFra
 def page_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site pages ranked by a random-surfer score over in-session transitions."""
     return graphs.page_transition_rank(_sessions(spark, data_dir))
+
+
+LOAD_SESSION_SHARDS_SQL = """
+WITH v AS (
+  SELECT shard, date,
+         coalesce(fullVisitorId IS NOT NULL
+                  AND regexp_full_match(date, '[0-9]{8}') AND try_strptime(date, '%Y%m%d') IS NOT NULL
+                  AND regexp_full_match(shard, '[0-9]{8}') AND try_strptime(shard, '%Y%m%d') IS NOT NULL,
+                  false) AS valid
+  FROM sessions
+)
+SELECT shard, count(*) FILTER (WHERE valid) AS rows,
+       count(*) FILTER (WHERE valid AND date <> shard) AS late_rows,
+       count(*) FILTER (WHERE NOT valid) AS rejected
+FROM v GROUP BY shard
+"""
+
+
+def load_session_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load valid session rows into a shard-partitioned table, resumably; return the report."""
+    run = new_run_dir(spark, "load_session_shards")
+    return loading.load_session_shards(spark, _sessions(spark, data_dir), f"{run}/sessions",
+                                       f"{run}/rejected")
