@@ -8,10 +8,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientele.operators import funnel, graphs, loading, products, session_tables, sketches, traffic
-from clientele.plans.common import compact_date_sql, load
+from clientele.operators import (
+    funnel,
+    graphs,
+    loading,
+    products,
+    session_tables,
+    sketches,
+    traffic,
+)
+from clientele.plans.common import compact_date_sql
 from clientele.runtime import new_run_dir
-from clientele.sources import write_partitioned
+from clientele.sources import read_table, write_partitioned
+from clientele.sources.schemas import (
+    SESSION_FUNNEL,
+    SESSION_PAGES,
+    SESSION_PRODUCTS,
+    SESSION_PURCHASE_REVENUE,
+)
 
 # Columns that split one busy shard across several writing tasks.
 SPREAD = ["fullVisitorId", "visitId"]
@@ -286,8 +300,8 @@ GROUP BY fullVisitorId, visitId, visitNumber, visitStartTime, date, totals, traf
 """
 
 
-def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "sessions")[0]
+def _sessions(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+    return read_table(spark, data_dir, "sessions", schema)
 
 
 def monthly_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,12 +336,12 @@ def revenue_per_purchase_session(spark: SparkSession, data_dir: str) -> DataFram
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly view, add-to-cart and purchase counts and rates, first quarter of 2017."""
-    return funnel.conversion_funnel(_sessions(spark, data_dir))
+    return funnel.conversion_funnel(_sessions(spark, data_dir, SESSION_FUNNEL))
 
 
 def funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly funnel per traffic source over all sessions."""
-    return funnel.funnel_by_source(_sessions(spark, data_dir))
+    return funnel.funnel_by_source(_sessions(spark, data_dir, SESSION_FUNNEL))
 
 
 def new_vs_returning_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,27 +371,28 @@ def late_sessions_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session revenue totals checked against purchase-hit product revenue, per month."""
-    return traffic.revenue_reconciliation(_sessions(spark, data_dir))
+    return traffic.revenue_reconciliation(_sessions(spark, data_dir, SESSION_PURCHASE_REVENUE))
 
 
 def product_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue per product per month from purchase hits."""
-    return products.product_revenue_by_month(_sessions(spark, data_dir))
+    return products.product_revenue_by_month(_sessions(spark, data_dir, SESSION_PRODUCTS))
 
 
 def top_purchased_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty products with the most units bought."""
-    return products.top_purchased_products(_sessions(spark, data_dir), 20)
+    return products.top_purchased_products(_sessions(spark, data_dir, SESSION_PRODUCTS), 20)
 
 
 def also_bought_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """What buyers of the anchor product also bought, July 2017."""
-    return products.also_bought_products(_sessions(spark, data_dir), ANCHOR_PRODUCT, "201707")
+    return products.also_bought_products(_sessions(spark, data_dir, SESSION_PRODUCTS),
+                                        ANCHOR_PRODUCT, "201707")
 
 
 def product_affinity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every product, what its buyers also bought, over all sessions."""
-    return products.product_affinity_pairs(_sessions(spark, data_dir))
+    return products.product_affinity_pairs(_sessions(spark, data_dir, SESSION_PRODUCTS))
 
 
 def flatten_session_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,7 +405,7 @@ def flatten_session_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_hit_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one flat row per product in a hit, partitioned by shard; return it."""
-    flat = session_tables.flatten_hit_products(_sessions(spark, data_dir))
+    flat = session_tables.flatten_hit_products(_sessions(spark, data_dir, SESSION_PRODUCTS))
     path = write_partitioned(flat, f"{new_run_dir(spark, 'flatten_hit_products')}/products",
                              spread=SPREAD)
     return spark.read.schema(flat.schema).parquet(path).select(*flat.columns)
@@ -423,12 +438,12 @@ def approx_pageview_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_copurchase_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products grouped into communities linked by shared buyers."""
-    return graphs.product_copurchase_components(_sessions(spark, data_dir))
+    return graphs.product_copurchase_components(_sessions(spark, data_dir, SESSION_PRODUCTS))
 
 
 def page_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site pages ranked by a random-surfer score over in-session transitions."""
-    return graphs.page_transition_rank(_sessions(spark, data_dir))
+    return graphs.page_transition_rank(_sessions(spark, data_dir, SESSION_PAGES))
 
 
 LOAD_SESSION_SHARDS_SQL = """

@@ -58,3 +58,27 @@ SCHEMAS = {
     "first_purchases": FIRST_PURCHASES,
     "purchases": PURCHASES,
 }
+
+# Narrow read schemas of the session table. Parquet then reads only these
+# nested fields; Spark's own nested pruning stops at fields used under two
+# explodes and would read every hit field, long page paths included.
+SESSION_FUNNEL = (
+    "fullVisitorId STRING, date STRING, shard STRING, trafficSource STRUCT<source: STRING>, "
+    "hits ARRAY<STRUCT<eCommerceAction: STRUCT<action_type: STRING>, "
+    "product: ARRAY<STRUCT<productQuantity: BIGINT>>>>"
+)
+
+SESSION_PRODUCTS = (
+    "fullVisitorId STRING, visitId BIGINT, date STRING, shard STRING, "
+    "hits ARRAY<STRUCT<hitNumber: BIGINT, eCommerceAction: STRUCT<action_type: STRING>, "
+    "product: ARRAY<STRUCT<v2ProductName: STRING, productSKU: STRING, productQuantity: BIGINT, "
+    "productPrice: BIGINT, productRevenue: BIGINT>>>>"
+)
+
+SESSION_PURCHASE_REVENUE = (
+    "date STRING, totals STRUCT<totalTransactionRevenue: BIGINT>, "
+    "hits ARRAY<STRUCT<eCommerceAction: STRUCT<action_type: STRING>, "
+    "product: ARRAY<STRUCT<productRevenue: BIGINT>>>>"
+)
+
+SESSION_PAGES = "hits ARRAY<STRUCT<hitNumber: BIGINT, page: STRUCT<pagePath: STRING>>>"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clientele.functions import percentage, scale_micros
 from clientele.operators.funnel import ADD_TO_CART, PURCHASE, VIEW
 from clientele.operators.traffic import PAGEVIEWS, REVENUE, TRANSACTIONS, session_month
-from clientele.sources.schemas import SESSIONS
+from clientele.sources.schemas import SESSION_FUNNEL, SESSIONS
 
 # Sessions reach their shard at most this many days after their own day.
 LATENESS_DAYS = 2
@@ -26,14 +26,15 @@ WATERMARK_SLACK_DAYS = 1
 END_MARKER_SCHEMA = "event_time TIMESTAMP"
 
 
-def read_shards(spark: SparkSession, landing_dir: str,
-                files_per_batch: int | None = None) -> DataFrame:
+def read_shards(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None,
+                schema: str = SESSIONS) -> DataFrame:
     """A streaming DataFrame of session rows from the shard landing folder.
 
     Files are taken oldest first, so shards delivered in order are
     processed in order; ``files_per_batch`` caps one micro-batch.
+    ``schema`` may name only the fields a job needs.
     """
-    reader = spark.readStream.schema(SESSIONS).option("latestFirst", "false")
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir)
@@ -77,7 +78,7 @@ def run_monthly_traffic(spark: SparkSession, landing_dir: str, checkpoint_dir: s
 def run_conversion_funnel(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
                           result_dir: str, files_per_batch: int | None = None) -> None:
     """Keep the monthly view, add-to-cart and purchase funnel current."""
-    hits = (read_shards(spark, landing_dir, files_per_batch)
+    hits = (read_shards(spark, landing_dir, files_per_batch, SESSION_FUNNEL)
             .select(session_month().alias("month"), F.explode("hits").alias("h")))
     action = F.col("h.eCommerceAction.action_type")
     products = F.size("h.product")
