@@ -16,7 +16,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientele.functions import part_from_right
+from clientele.functions import diff_days, part_from_right
+from clientele.operators.ordering import with_previous
 
 SALE_KEY = ["ParcelID", "PropertyAddress", "SalePrice", "SaleDate", "LegalReference"]
 DROPPED = ["PropertyAddress", "OwnerAddress", "TaxDistrict"]
@@ -198,6 +199,28 @@ def sales_by_city_year(cleaned: DataFrame) -> DataFrame:
                  F.avg("SalePrice").alias("avg_price")))
 
 
+def resale_gaps(cleaned: DataFrame) -> DataFrame:
+    """Every resale of a parcel beside the sale before it.
+
+    Sales of a parcel are ordered by sale date, ties by the smaller id;
+    sales without a parcel or a date are left out. Each sale after the
+    first gets the previous sale's id, date and price, the whole days
+    between the two and the price change. The pairing numbers the sales
+    with ``with_previous``, so a parcel sold very many times is spread over
+    many tasks.
+    """
+    sales = (cleaned.where(F.col("ParcelID").isNotNull() & F.col("SaleDate").isNotNull())
+             .select(F.col("ParcelID").alias("parcel_id"), F.col("UniqueID").alias("sale_id"),
+                     F.col("SaleDate").alias("sale_date"), F.col("SalePrice").alias("sale_price")))
+    paired = with_previous(sales, ["parcel_id"], ["sale_date", "sale_id"],
+                           ["sale_id", "sale_date", "sale_price"])
+    return (paired.where(F.col("previous_sale_id").isNotNull())
+            .select("parcel_id", "sale_id", "sale_date", "sale_price", "previous_sale_id",
+                    "previous_sale_date",
+                    diff_days("sale_date", "previous_sale_date").alias("days_since_previous"),
+                    (F.col("sale_price") - F.col("previous_sale_price")).alias("price_change")))
+
+
 def approx_price_quantiles(housing: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile sale price per land use.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientele.functions import diff_days, ratio
+from clientele.operators.ordering import number_in_group
 
 PAIR = ["hotel_id", "user_id"]
 RATINGS = ["overall_rating", "rooms_rating", "service_rating", "location_rating", "value_rating"]
@@ -58,12 +59,15 @@ def first_two_stays(reviews: DataFrame) -> DataFrame:
 
 
 def review_visit_order(reviews: DataFrame) -> DataFrame:
-    """Every review of a repeat pair numbered 1..n in stay order."""
+    """Every review of a repeat pair numbered 1..n in stay order.
+
+    The numbering splits a pair with a huge number of reviews over many
+    tasks (see ``number_in_group``).
+    """
     repeaters = repeat_guest_pairs(reviews).select(*PAIR)
-    order = Window.partitionBy(*PAIR).orderBy("review_date", "review_id")
-    return (_known_guests(reviews).join(repeaters, PAIR, "left_semi")
-            .select("review_id", *PAIR, "review_date",
-                    F.row_number().over(order).cast("int").alias("visit_order")))
+    stays = (_known_guests(reviews).join(repeaters, PAIR, "left_semi")
+             .select("review_id", *PAIR, "review_date"))
+    return number_in_group(stays, PAIR, ["review_date", "review_id"], "visit_order")
 
 
 def ratings_by_visit_order(reviews: DataFrame) -> DataFrame:
@@ -113,6 +117,42 @@ def repeat_rate_by_hotel(reviews: DataFrame) -> DataFrame:
             .withColumn("repeat_rate", ratio("repeaters", "guests")))
 
 
+def hotel_rating_trend(reviews: DataFrame) -> DataFrame:
+    """Per hotel and review year: reviews, mean overall rating, the same for
+    returning guests, and the change of the mean from the year before.
+
+    A returning guest has two or more reviews of the hotel in all years.
+    Ratings outside 1..5 are left out of the means but the reviews still
+    count. Reviews are first reduced to one row per (hotel, user, year),
+    so the per-guest total is a window over at most one row per year of
+    that guest, however many reviews the guest wrote.
+    """
+    rating = F.when(F.col("overall_rating").between(1, 5), F.col("overall_rating"))
+    per_year = (reviews.where(F.col("hotel_id").isNotNull())
+                .groupBy(*PAIR, F.year("review_date").alias("year"))
+                .agg(F.count(F.lit(1)).alias("n"), F.count(rating).alias("rated"),
+                     F.sum(rating).alias("rating_sum")))
+    returning = (F.col("user_id").isNotNull()
+                 & (F.sum("n").over(Window.partitionBy(*PAIR)) >= 2))
+    marked = per_year.withColumn("returning", returning).where(F.col("year").isNotNull())
+
+    def when_returning(c: str):
+        return F.when(F.col("returning"), F.col(c))
+
+    yearly = (marked.groupBy("hotel_id", "year")
+              .agg(F.sum("n").alias("reviews"),
+                   ratio(F.sum("rating_sum"), F.sum("rated")).alias("avg_overall"),
+                   F.coalesce(F.sum(when_returning("n")), F.lit(0)).alias("returning_reviews"),
+                   ratio(F.sum(when_returning("rating_sum")), F.sum(when_returning("rated")))
+                   .alias("returning_avg_overall")))
+    prior = yearly.select("hotel_id", (F.col("year") + 1).alias("year"),
+                          F.col("avg_overall").alias("prior_avg"))
+    return (yearly.join(prior, ["hotel_id", "year"], "left")
+            .select("hotel_id", "year", "reviews", "avg_overall", "returning_reviews",
+                    "returning_avg_overall",
+                    (F.col("avg_overall") - F.col("prior_avg")).alias("change_from_prior_year")))
+
+
 def revisit_rate_by_country(reviews: DataFrame, reviewers: DataFrame) -> DataFrame:
     """Share of each country's listed reviewers who are repeat guests somewhere.
 

@@ -228,3 +228,18 @@ def revenue_reconciliation(sessions: DataFrame) -> DataFrame:
                  F.count_if(total < products).alias("below_products"),
                  scale_micros(F.sum(total)).alias("session_revenue"),
                  scale_micros(F.sum(products)).alias("product_revenue_sum")))
+
+
+def session_length_by_device(sessions: DataFrame) -> DataFrame:
+    """Sessions, mean hits, mean time on site and bounce rate per device and month.
+
+    All shards; the month is the session's own. Time on site is NULL on
+    bounces, so its mean is over sessions that did not bounce. The bounce
+    rate is bounces over visits.
+    """
+    return (sessions.groupBy(F.col("device.deviceCategory").alias("device_category"),
+                             session_month().alias("month"))
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.avg("totals.hits").alias("avg_hits"),
+                 F.avg("totals.timeOnSite").alias("avg_time_on_site"),
+                 ratio(F.sum(BOUNCES), F.sum(VISITS)).alias("bounce_rate")))

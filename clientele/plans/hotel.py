@@ -115,6 +115,26 @@ WHERE review_id IS NOT NULL AND hotel_id IS NOT NULL AND review_date IS NOT NULL
 
 DISTINCT_REVIEWERS_SQL = "SELECT DISTINCT * FROM reviewers"
 
+HOTEL_RATING_TREND_SQL = """
+WITH stays AS (
+  SELECT hotel_id, user_id, count(*) AS stays FROM reviews
+  WHERE user_id IS NOT NULL AND hotel_id IS NOT NULL GROUP BY hotel_id, user_id
+), marked AS (
+  SELECT r.hotel_id, CAST(year(r.review_date) AS INTEGER) AS year,
+         CASE WHEN r.overall_rating BETWEEN 1 AND 5 THEN r.overall_rating END AS rating,
+         coalesce(s.stays >= 2, false) AS is_returning
+  FROM reviews r LEFT JOIN stays s ON r.hotel_id = s.hotel_id AND r.user_id = s.user_id
+  WHERE r.hotel_id IS NOT NULL AND r.review_date IS NOT NULL
+), yearly AS (
+  SELECT hotel_id, year, count(*) AS reviews, avg(rating)::DOUBLE AS avg_overall,
+         count(*) FILTER (WHERE is_returning) AS returning_reviews,
+         (avg(rating) FILTER (WHERE is_returning))::DOUBLE AS returning_avg_overall
+  FROM marked GROUP BY hotel_id, year
+)
+SELECT y.*, y.avg_overall - p.avg_overall AS change_from_prior_year
+FROM yearly y LEFT JOIN yearly p ON p.hotel_id = y.hotel_id AND p.year = y.year - 1
+"""
+
 
 def repeat_guest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guests who reviewed the same hotel more than once."""
@@ -158,6 +178,12 @@ def repeat_rate_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     return rv.repeat_rate_by_hotel(reviews)
 
 
+def hotel_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hotel and year, mean overall rating overall and among returning guests."""
+    (reviews,) = load(spark, data_dir, "reviews")
+    return rv.hotel_rating_trend(reviews)
+
+
 def revisit_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reviewer country, the share of listed users who are repeat guests."""
     reviews, reviewers = load(spark, data_dir, "reviews", "reviewers")

@@ -95,6 +95,20 @@ SELECT PropertySplitCity AS city, CAST(year(SaleDate) AS INTEGER) AS year, count
 FROM cleaned GROUP BY ALL
 """
 
+PARCEL_RESALE_GAPS_SQL = f"""
+WITH cleaned AS ({CLEAN_PROPERTY_SALES_SQL}), ordered AS (
+  SELECT ParcelID AS parcel_id, UniqueID AS sale_id, SaleDate AS sale_date,
+         SalePrice AS sale_price, lag(UniqueID) OVER w AS previous_sale_id,
+         lag(SaleDate) OVER w AS previous_sale_date, lag(SalePrice) OVER w AS previous_price
+  FROM cleaned WHERE ParcelID IS NOT NULL AND SaleDate IS NOT NULL
+  WINDOW w AS (PARTITION BY ParcelID ORDER BY SaleDate, UniqueID)
+)
+SELECT parcel_id, sale_id, sale_date, sale_price, previous_sale_id, previous_sale_date,
+       CAST(sale_date - previous_sale_date AS INTEGER) AS days_since_previous,
+       sale_price - previous_price AS price_change
+FROM ordered WHERE previous_sale_id IS NOT NULL
+"""
+
 
 def _housing(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "housing")[0]
@@ -153,6 +167,11 @@ def property_sales_by_city_year(spark: SparkSession, data_dir: str) -> DataFrame
     return cleaning.sales_by_city_year(cleaning.clean_property_sales(_housing(spark, data_dir)))
 
 
+def parcel_resale_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parcel, days between consecutive cleaned sales and the price change."""
+    return cleaning.resale_gaps(cleaning.clean_property_sales(_housing(spark, data_dir)))
+
+
 def approx_sale_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile sale price per land use."""
     return cleaning.approx_price_quantiles(_housing(spark, data_dir))

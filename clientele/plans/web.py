@@ -44,6 +44,13 @@ FROM sessions WHERE shard BETWEEN '20170101' AND '20170331'
 GROUP BY month ORDER BY month
 """
 
+SESSION_LENGTH_BY_DEVICE_SQL = f"""
+SELECT device.deviceCategory AS device_category, {_MONTH} AS month, count(*) AS sessions,
+       avg(totals.hits)::DOUBLE AS avg_hits, avg(totals.timeOnSite)::DOUBLE AS avg_time_on_site,
+       sum(totals.bounces) / nullif(sum(totals.visits), 0) AS bounce_rate
+FROM sessions GROUP BY ALL
+"""
+
 BOUNCE_RATE_BY_SOURCE_SQL = """
 SELECT trafficSource.source AS source,
        CAST(sum(totals.visits) AS BIGINT) AS total_visits,
@@ -364,6 +371,11 @@ def visitor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.visitor_totals(_sessions(spark, data_dir))
 
 
+def session_length_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, mean hits, time on site and bounce rate per device category and month."""
+    return traffic.session_length_by_device(_sessions(spark, data_dir))
+
+
 def late_sessions_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions delivered in a shard other than their own day."""
     return traffic.late_sessions_by_shard(_sessions(spark, data_dir))

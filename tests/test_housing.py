@@ -21,6 +21,7 @@ JOBS = [
     (plans.sold_as_vacant_counts, plans.SOLD_AS_VACANT_COUNTS_SQL),
     (plans.housing_duplicate_rows, plans.HOUSING_DUPLICATE_ROWS_SQL),
     (plans.property_sales_by_city_year, plans.PROPERTY_SALES_BY_CITY_YEAR_SQL),
+    (plans.parcel_resale_gaps, plans.PARCEL_RESALE_GAPS_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ JOBS = [
     (plans.daily_traffic_summary, plans.DAILY_TRAFFIC_SUMMARY_SQL, False),
     (plans.visitor_totals, plans.VISITOR_TOTALS_SQL, False),
     (plans.late_sessions_by_shard, plans.LATE_SESSIONS_BY_SHARD_SQL, False),
+    (plans.session_length_by_device, plans.SESSION_LENGTH_BY_DEVICE_SQL, False),
     (plans.revenue_reconciliation, plans.REVENUE_RECONCILIATION_SQL, False),
     (plans.product_revenue_by_month, plans.PRODUCT_REVENUE_BY_MONTH_SQL, False),
     (plans.top_purchased_products, plans.TOP_PURCHASED_PRODUCTS_SQL, True),
