@@ -20,7 +20,6 @@ log = logging.getLogger("clientele")
 
 # Shards loaded per write; a stop loses at most one group's work.
 SHARDS_PER_WRITE = 31
-SPREAD = ["fullVisitorId", "visitId"]
 
 
 def is_calendar_day(c: str) -> Column:
@@ -66,7 +65,7 @@ def load_session_shards(spark: SparkSession, sessions: DataFrame, target: str,
     for i in range(0, len(todo), shards_per_write):
         group = todo[i:i + shards_per_write]
         rows = sessions.where(valid & F.col("shard").isin(group))
-        overwrite_partitions(rows, target, "shard", spread=SPREAD)
+        overwrite_partitions(rows, target, "shard")
         (spark.createDataFrame([(s,) for s in group], "shard string").coalesce(1)
          .write.mode("overwrite").parquet(snapshots.snapshot_path(progress, group[0])))
         log.info("loaded shards %s..%s", group[0], group[-1])
@@ -80,7 +79,7 @@ def replace_shards(batch: DataFrame, target: str) -> DataFrame:
 
     Applying the same batch again leaves the same table.
     """
-    overwrite_partitions(batch, target, "shard", spread=SPREAD)
+    overwrite_partitions(batch, target, "shard")
     return batch
 
 

@@ -39,28 +39,27 @@ def write_table(df: DataFrame, target: str, partition_by: list[str] | None = Non
     return target
 
 
-def _clustered(df: DataFrame, column: str, spread: list[str] | None) -> DataFrame:
-    """Range-partition on ``column`` then ``spread``.
-
-    Each task then holds a contiguous run of ``column`` values and writes
-    one file per value it holds, instead of every task writing a file into
-    every folder. The ``spread`` columns let the range partitioner split a
-    value that holds a large share of the rows across several tasks.
+def _clustered(df: DataFrame, column: str) -> DataFrame:
+    """Shuffle rows so that each task holds few ``column`` values.
+
+    A rebalance on ``column`` sends each value to one task, so a task
+    writes one file per value it holds instead of every task writing a
+    file into every folder; adaptive execution then splits a value that
+    holds a large share of the rows into several tasks of the advisory
+    size and merges small ones, with no sampling pass over the input.
     """
-    return df.repartitionByRange(column, *(spread or []))
+    return df.hint("rebalance", column)
 
 
-def write_partitioned(df: DataFrame, target: str, column: str = "shard",
-                      spread: list[str] | None = None) -> str:
+def write_partitioned(df: DataFrame, target: str, column: str = "shard") -> str:
     """Write ``df`` as Parquet partitioned by ``column`` (see ``_clustered``)."""
     refuse_overlap(df, target)
-    (_clustered(df, column, spread)
+    (_clustered(df, column)
        .write.mode("errorifexists").partitionBy(column).parquet(target))
     return target
 
 
-def overwrite_partitions(df: DataFrame, target: str, column: str = "shard",
-                         spread: list[str] | None = None) -> str:
+def overwrite_partitions(df: DataFrame, target: str, column: str = "shard") -> str:
     """Replace exactly the ``column`` partitions present in ``df``.
 
     Dynamic partition overwrite stages the new files and swaps the touched
@@ -68,7 +67,7 @@ def overwrite_partitions(df: DataFrame, target: str, column: str = "shard",
     a rerun of the same data leaves the same table.
     """
     refuse_overlap(df, target)
-    (_clustered(df, column, spread)
+    (_clustered(df, column)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(column).parquet(target))
     return target

@@ -45,3 +45,33 @@ def test_upsert_is_idempotent(spark):
     assert snapshots.committed_batches(spark, run) == ["01", "02"]
     table = loading.current_table(spark, run, schema)
     assert sorted(rows_of(table)) == [("a", 1), ("b", 2), ("c", 2)]
+
+
+def test_busy_partition_is_written_by_several_tasks(spark):
+    """A shard holding most rows is split into several files; small shards mostly get one.
+
+    A small shard that hashes to the busy shard's partition shares its
+    split and gets several files too.
+    """
+    import os
+
+    from clientele.sources import write_partitioned
+
+    df = spark.range(0, 400_000).select(
+        F.when(F.col("id") % 50 == 0, F.concat(F.lit("2017"), (F.col("id") % 7 + 10).cast("string")))
+        .otherwise(F.lit("201701")).alias("shard"),
+        F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1m")
+    try:
+        target = write_partitioned(df, f"{new_run_dir(spark, 'busy_partition')}/t", "shard")
+    finally:
+        spark.conf.set(key, before)
+    root = target.replace("file:", "")
+    files = {d: [f for f in os.listdir(os.path.join(root, d)) if f.endswith(".parquet")]
+             for d in os.listdir(root) if d.startswith("shard=")}
+    assert len(files["shard=201701"]) > 1
+    small = [len(v) for d, v in files.items() if d != "shard=201701"]
+    assert len(small) == 7 and sum(n == 1 for n in small) >= 4
+    assert spark.read.parquet(target).count() == 400_000
