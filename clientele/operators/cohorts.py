@@ -200,9 +200,13 @@ def purchase_integrity_report(first_purchases: DataFrame, purchases: DataFrame)
 # Derived state lives under one job folder:
 #   members/        cohort members (user, cohort month) of the chosen line
 #   sizes/          cohort sizes
-#   pairs/batch=b   distinct (cohort, offset, user) triples contributed by batch b
+#   pairs/batch=b/purchase_month=m   distinct (cohort, offset, user) triples
+#                   that batch b contributed for purchases in month m
 #   retention/batch=b   the retention table after batch b
-PAIRS_SCHEMA = "cohort_start DATE, month_diff INT, user_id STRING, batch STRING"
+# A cell (cohort, offset) belongs to exactly one purchase month, so a batch
+# only needs the stored triples of the months it holds: a month folder the
+# batch does not touch is never read again.
+PAIRS_SCHEMA = "cohort_start DATE, month_diff INT, user_id STRING, batch STRING, purchase_month DATE"
 RETENTION_SCHEMA = ("cohort_start DATE, cohort_month STRING, month_diff INT, cohort_size BIGINT, "
                     "num_repurchasers BIGINT, retention_rate DOUBLE")
 
@@ -242,10 +246,19 @@ def apply_purchase_batch(spark, job_dir: str, batch_id: str, purchases: DataFram
     triples = (members.join(purchase_months(purchases), "user_id")
                .withColumn("month_diff", diff_calendar_months("purchase_month", "cohort_start"))
                .where(F.col("month_diff") != 0)
-               .select("cohort_start", "month_diff", "user_id").distinct())
-    triples.write.mode("overwrite").parquet(snapshots.snapshot_path(pairs_dir, batch_id))
+               .select("cohort_start", "month_diff", "user_id", "purchase_month").distinct())
+    batch_pairs = snapshots.snapshot_path(pairs_dir, batch_id)
+    (triples.write.mode("overwrite").partitionBy("purchase_month").parquet(batch_pairs))
+    # Only the folders of the months this batch holds are read, found by
+    # listing folder names (one per batch and month, never the data).
+    months = snapshots.partition_folders(spark, batch_pairs, "purchase_month")
+    folders = [folder for b in snapshots.committed_batches(spark, pairs_dir) if b <= batch_id
+               for m, folder in snapshots.partition_folders(
+                   spark, snapshots.snapshot_path(pairs_dir, b), "purchase_month").items()
+               if m in months]
     cell = ["cohort_start", "month_diff"]
-    stored = spark.read.schema(PAIRS_SCHEMA).parquet(pairs_dir).where(F.col("batch") <= batch_id)
+    stored = (spark.read.schema(PAIRS_SCHEMA).option("basePath", pairs_dir).parquet(*folders)
+              if folders else spark.createDataFrame([], PAIRS_SCHEMA))
     touched = stored.where(F.col("batch") == batch_id).select(*cell).distinct()
     cells = (stored.join(touched, cell, "left_semi")
              .groupBy(*cell).agg(F.count_distinct("user_id").alias("num_repurchasers"))

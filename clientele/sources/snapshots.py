@@ -48,3 +48,14 @@ def latest_before(spark: SparkSession, table_dir: str, batch_id: str | None = No
     """Path of the newest committed snapshot older than ``batch_id`` (or of all)."""
     ids = [b for b in committed_batches(spark, table_dir) if batch_id is None or b < batch_id]
     return snapshot_path(table_dir, ids[-1]) if ids else None
+
+
+def partition_folders(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """``value -> folder`` of the ``column=value`` folders directly under ``path``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return {}
+    prefix = f"{column}="
+    return {status.getPath().getName()[len(prefix):]: f"{path}/{status.getPath().getName()}"
+            for status in fs.listStatus(p)
+            if status.isDirectory() and status.getPath().getName().startswith(prefix)}
