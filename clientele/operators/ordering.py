@@ -6,8 +6,9 @@ one large sort). Here the rows are range-partitioned on the group key
 followed by the sort key, which cuts a large group into several
 contiguous slices held by different tasks. Each task numbers its slice,
 the slice sizes (one small row per task and group) give each slice its
-starting offset, and the offset is added back. Every step is a shuffle,
-sort or join that Spark spreads over the cluster.
+starting offset, and the offset is added back. The numbered slices are
+checkpointed once so that every later step sees the same cut. Every step
+is a shuffle, sort or join that Spark spreads over the cluster.
 """
 
 from __future__ import annotations
@@ -25,17 +26,16 @@ def number_in_group(df: DataFrame, keys: list[str], order: list[str | Column],
     of range partitions, by default the session's shuffle partitions.
     """
     slices = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The slice index is taken once and stored in the shuffle that follows
-    # it; the numbering and the offsets below read that one shuffle (Spark
-    # reuses the exchange), so the two always agree on a row's slice.
-    sliced = (df.repartitionByRange(slices, *keys, *order)
-              .withColumn("_slice", F.spark_partition_id()))
-    local = sliced.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(*order)))
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
-        # Without exchange reuse each branch would slice the rows on its own;
-        # a reliable checkpoint pins the slices instead.
-        local = local.checkpoint()
+    # The range bounds are sampled when the shuffle runs and the slice id is
+    # the task's index, so a second run of the same plan may cut the slices
+    # elsewhere. The numbered slices are therefore checkpointed once (a
+    # reliable copy in the shared checkpoint folder); the offsets and the
+    # final join both read that copy and always agree on a row's slice.
+    local = (df.repartitionByRange(slices, *keys, *order)
+             .withColumn("_slice", F.spark_partition_id())
+             .withColumn("_local",
+                         F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(*order)))
+             .checkpoint())
     sizes = local.groupBy("_slice", *keys).agg(F.max("_local").alias("_size"))
     earlier = (Window.partitionBy(*keys).orderBy("_slice")
                .rowsBetween(Window.unboundedPreceding, -1))

@@ -33,7 +33,8 @@ JOBS = [cohort.cohort_retention_all_lines, cohort.days_to_first_repurchase,
         web.funnel_by_source, web.product_affinity_pairs, web.also_bought_products,
         web.revenue_reconciliation, web.top_purchased_products,
         housing.peer_fill_candidates, housing.housing_duplicate_rows,
-        housing.property_sales_by_city_year]
+        housing.property_sales_by_city_year, hotel.hotel_rating_trend,
+        web.session_length_by_device, housing.parcel_resale_gaps]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
@@ -42,3 +43,23 @@ def test_no_python_udf_or_cartesian_product(spark, sf001, job):
     for slow in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                  "BroadcastNestedLoopJoin"]:
         assert slow not in plan, slow
+
+
+PARTITION_FREE = [cohort.cohort_retention, hotel.review_visit_order, hotel.hotel_rating_trend,
+                  housing.parcel_resale_gaps, housing.clean_property_sales,
+                  web.product_affinity_pairs]
+
+
+@pytest.mark.parametrize("job", PARTITION_FREE, ids=[j.__name__ for j in PARTITION_FREE])
+def test_result_does_not_depend_on_partitioning(spark, odd, job):
+    """Also catches steps that read a shuffle twice and see two different cuts."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    results = []
+    try:
+        for n in ["1", "3", "17"]:
+            spark.conf.set(key, n)
+            results.append(sorted(map(tuple, job(spark, odd).collect()), key=repr))
+    finally:
+        spark.conf.set(key, before)
+    assert results[0] == results[1] == results[2]

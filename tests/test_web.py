@@ -36,3 +36,11 @@ JOBS = [
 def test_job_matches_sql(spark, request, data, job, sql, ordered):
     data_dir = request.getfixturevalue(data)
     assert_matches_sql(job(spark, data_dir), data_dir, sql, ordered=ordered)
+
+
+def test_weekly_and_monthly_revenue_have_equal_totals(spark, sf001):
+    from pyspark.sql import functions as F
+    totals = {r.time_type: r.total for r in plans.revenue_by_source_period(spark, sf001)
+              .groupBy("time_type").agg(F.sum("revenue").alias("total")).collect()}
+    assert set(totals) == {"Month", "Week"}
+    assert abs(totals["Month"] - totals["Week"]) < 1e-6 * max(1.0, abs(totals["Month"]))
