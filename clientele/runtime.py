@@ -11,18 +11,28 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "clientele", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  scan_partition_bytes: str = "256m",
+                  shuffle_partition_bytes: str = "128m") -> SparkSession:
     """Return a session with the settings the jobs are tuned for.
 
     Adaptive execution stays on so Spark can coalesce small shuffle
     partitions, split skewed join partitions and switch to broadcast joins
-    from runtime sizes. The web UI is off: batch jobs need no server.
+    from runtime sizes. ``shuffle_partitions`` is the starting number of
+    shuffle partitions; on a large cluster set it high (a few times the
+    total cores, or input size over ``shuffle_partition_bytes``) and let
+    adaptive execution merge partitions down to about
+    ``shuffle_partition_bytes`` each. ``scan_partition_bytes`` caps the
+    Parquet bytes one scan task reads. The web UI is off: batch jobs need
+    no server.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", shuffle_partition_bytes)
+               .config("spark.sql.files.maxPartitionBytes", scan_partition_bytes)
                .config("spark.sql.session.timeZone", "UTC"))
     if master:
         builder = builder.master(master)
