@@ -153,27 +153,46 @@ def hotel_rating_trend(reviews: DataFrame) -> DataFrame:
                     (F.col("avg_overall") - F.col("prior_avg")).alias("change_from_prior_year")))
 
 
-def revisit_rate_by_country(reviews: DataFrame, reviewers: DataFrame) -> DataFrame:
-    """Share of each country's listed reviewers who are repeat guests somewhere.
+def repeaters_by_profile(reviews: DataFrame, reviewers: DataFrame, attribute: str) -> DataFrame:
+    """Per non-NULL value of a reviewer ``attribute``: listed users and repeat guests.
 
-    Countries compare as stored text. A user listed under two countries
-    counts in both; reviewers without reviews count in the total; repeat
-    guests missing from the profiles count nowhere. Countries without a
-    repeater are absent. Sorted by ratio, highest first.
+    Values compare as stored text. A user listed under two values counts in
+    both; reviewers without reviews count in the total; repeat guests
+    missing from the profiles count nowhere. Returns (attribute, total,
+    repeaters).
     """
     repeaters = (repeat_guest_pairs(reviews).select("user_id").distinct()
                  .withColumn("is_repeater", F.lit(True)))
-    listed = (reviewers.where(F.col("country").isNotNull() & F.col("user_id").isNotNull())
-              .select("country", "user_id").distinct())
-    per_country = (listed.join(repeaters, "user_id", "left")
-                   .groupBy("country")
-                   .agg(F.count(F.lit(1)).alias("total"),
-                        F.count("is_repeater").alias("repeaters"))
-                   .where(F.col("repeaters") > 0))
+    listed = (reviewers.where(F.col(attribute).isNotNull() & F.col("user_id").isNotNull())
+              .select(attribute, "user_id").distinct())
+    return (listed.join(repeaters, "user_id", "left")
+            .groupBy(attribute)
+            .agg(F.count(F.lit(1)).alias("total"), F.count("is_repeater").alias("repeaters")))
+
+
+def revisit_rate_by_country(reviews: DataFrame, reviewers: DataFrame) -> DataFrame:
+    """Share of each country's listed reviewers who are repeat guests somewhere.
+
+    Counted as in ``repeaters_by_profile``. Countries without a repeater
+    are absent. Sorted by ratio, highest first.
+    """
+    per_country = repeaters_by_profile(reviews, reviewers, "country").where(
+        F.col("repeaters") > 0)
     return (per_country.select(ratio("repeaters", "total").alias("repat_ratio"), "country")
             .orderBy(F.desc("repat_ratio"), "country"))
 
 
+def repeat_rate_by_traveler_type(reviews: DataFrame, reviewers: DataFrame) -> DataFrame:
+    """Per traveler type: listed reviewers, repeat guests among them, and the share.
+
+    Counted as in ``repeaters_by_profile``; every non-NULL traveler type is
+    present, with 0 repeaters where none came back.
+    """
+    return (repeaters_by_profile(reviews, reviewers, "traveler_type")
+            .select("traveler_type", F.col("total").alias("reviewers"), "repeaters",
+                    ratio("repeaters", "total").alias("repeat_rate")))
+
+
 def reviewer_country_conflicts(reviewers: DataFrame) -> DataFrame:
     """Users whose profile rows carry two or more distinct non-NULL countries."""
     return (reviewers.groupBy("user_id")

@@ -98,6 +98,21 @@ GROUP BY u.country, total.total_user
 ORDER BY repat_ratio DESC, u.country
 """
 
+REPEAT_RATE_BY_TRAVELER_TYPE_SQL = """
+WITH repeaters AS (
+  SELECT DISTINCT user_id FROM reviews
+  WHERE user_id IS NOT NULL AND hotel_id IS NOT NULL
+  GROUP BY hotel_id, user_id HAVING count(*) >= 2
+), listed AS (
+  SELECT DISTINCT traveler_type, user_id FROM reviewers
+  WHERE traveler_type IS NOT NULL AND user_id IS NOT NULL
+)
+SELECT l.traveler_type, count(*) AS reviewers, count(r.user_id) AS repeaters,
+       count(r.user_id)::DOUBLE / count(*) AS repeat_rate
+FROM listed l LEFT JOIN repeaters r ON l.user_id = r.user_id
+GROUP BY l.traveler_type
+"""
+
 REVIEWER_COUNTRY_CONFLICTS_SQL = """
 SELECT user_id, count(DISTINCT country) AS countries, count(*) AS profile_rows
 FROM reviewers GROUP BY user_id HAVING count(DISTINCT country) >= 2
@@ -190,6 +205,12 @@ def revisit_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return rv.revisit_rate_by_country(reviews, reviewers)
 
 
+def repeat_rate_by_traveler_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per traveler type, the share of listed reviewers who are repeat guests."""
+    reviews, reviewers = load(spark, data_dir, "reviews", "reviewers")
+    return rv.repeat_rate_by_traveler_type(reviews, reviewers)
+
+
 def reviewer_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewers whose profile rows disagree on country."""
     (reviewers,) = load(spark, data_dir, "reviewers")

@@ -23,6 +23,7 @@ from tests.compare import assert_matches_sql
     (plans.load_reviews, plans.VALID_REVIEWS_SQL, False),
     (plans.load_reviewers, plans.DISTINCT_REVIEWERS_SQL, False),
     (plans.hotel_rating_trend, plans.HOTEL_RATING_TREND_SQL, False),
+    (plans.repeat_rate_by_traveler_type, plans.REPEAT_RATE_BY_TRAVELER_TYPE_SQL, False),
 ])
 def test_job_matches_sql(spark, request, data, job, sql, ordered):
     data_dir = request.getfixturevalue(data)
