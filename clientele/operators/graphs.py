@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clientele.operators.funnel import PURCHASE
 from clientele.operators.products import product_rows
+from clientele.runtime import shared_dir
 
 DAMPING = 0.85
 
@@ -36,6 +37,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     Stops when no label changes; raises if that takes over ``max_rounds``.
     Returns (node, component, component_size).
     """
+    shared_dir(edges.sparkSession)
     edges = edges.checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
@@ -93,6 +95,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     change of a round is below ``tolerance``; the dangling mass and the
     change come back to the driver as two numbers per round.
     """
+    shared_dir(nodes.sparkSession)
     nodes = nodes.select("node").distinct().checkpoint()
     n = nodes.count()
     if n == 0:

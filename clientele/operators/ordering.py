@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clientele.runtime import shared_dir
+
 
 def number_in_group(df: DataFrame, keys: list[str], order: list[str | Column],
                     name: str = "ordinal", slices: int | None = None) -> DataFrame:
@@ -25,6 +27,7 @@ def number_in_group(df: DataFrame, keys: list[str], order: list[str | Column],
     column), and the key columns must be non-NULL. ``slices`` is the number
     of range partitions, by default the session's shuffle partitions.
     """
+    shared_dir(df.sparkSession)
     slices = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The range bounds are sampled when the shuffle runs and the slice id is
     # the task's index, so a second run of the same plan may cut the slices
