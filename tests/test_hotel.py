@@ -69,3 +69,21 @@ def test_visit_order_has_no_gaps(spark, small_reviews):
         stays.sort()
         assert [s[2] for s in stays] == list(range(1, len(stays) + 1))
     assert {r.review_id for r in rows} == {1, 2, 3, 6, 7}
+
+
+def test_first_two_stays_of_a_guest_with_many_reviews(spark):
+    """One guest holds most reviews; first and second stays are still exact."""
+    d = datetime.date
+    rows = [(i, 1, 7, d(2015, 1, 1) + datetime.timedelta(days=(i * 37) % 900), 3)
+            for i in range(1, 3001)]
+    rows += [(5000, 1, 8, d(2016, 1, 1), 4), (5001, 1, 8, d(2016, 1, 1), 5)]
+    reviews = spark.createDataFrame(
+        [r + (None, None, None, None) for r in rows],
+        "review_id long, hotel_id long, user_id long, review_date date, overall_rating int, "
+        "rooms_rating int, service_rating int, location_rating int, value_rating int")
+    got = {r.user_id: (r.first_review_id, r.second_review_id)
+           for r in rv.first_second_visit_pairs(reviews).collect()}
+    hot = sorted((r[3], r[0]) for r in rows if r[2] == 7)
+    assert got == {7: (hot[0][1], hot[1][1]), 8: (5000, 5001)}
+    order = {r.review_id: r.visit_order for r in rv.review_visit_order(reviews).collect()}
+    assert [order[i] for _, i in hot] == list(range(1, 3001))
