@@ -99,18 +99,26 @@ def also_bought_products(sessions: DataFrame, anchor: str,
 def product_affinity_pairs(sessions: DataFrame) -> DataFrame:
     """For every product A, quantities of other products bought by A's buyers.
 
-    Both sides are reduced to one row per (visitor, product) before the
-    join on visitor, so a visitor contributes at most (products bought) x
-    (products with revenue) rows whatever their session count; the product
-    catalogue bounds that product, not the data volume.
+    Each visitor's anchors (the distinct products they bought) form one
+    sorted set; visitors with the same set are summed together per other
+    product before the set is expanded into (anchor, other) rows. Most
+    visitors buy one or two products, so the expansion runs over a few
+    distinct sets instead of over every visitor. A visitor's set is
+    bounded by the product catalogue, not by their number of sessions,
+    and the per-(set, other) sums are reduced map-side, so a set shared
+    by a huge number of visitors never has to fit one task.
     """
     rows = product_rows(sessions, "fullVisitorId")
-    anchors = (rows.where((F.col("action_type") == PURCHASE)
+    baskets = (rows.where((F.col("action_type") == PURCHASE)
                           & F.col("v2ProductName").isNotNull())
-               .select("fullVisitorId", F.col("v2ProductName").alias("anchor")).distinct())
-    # Each (visitor, anchor, other) is one joined row, so a row count is the
-    # number of distinct buyers.
-    return (anchors.join(_bought_others(rows), "fullVisitorId")
+               .groupBy("fullVisitorId")
+               .agg(F.array_sort(F.collect_set("v2ProductName")).alias("anchors")))
+    # One (visitor, other) row is one buyer, so a row count per set is the
+    # number of the set's buyers who bought the other product.
+    per_set = (_bought_others(rows).join(baskets, "fullVisitorId")
+               .groupBy("anchors", "other")
+               .agg(F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("buyers")))
+    return (per_set.select(F.explode("anchors").alias("anchor"), "other", "quantity", "buyers")
             .where(F.col("anchor") != F.col("other"))
             .groupBy("anchor", "other")
-            .agg(F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("buyers")))
+            .agg(F.sum("quantity").alias("quantity"), F.sum("buyers").alias("buyers")))
