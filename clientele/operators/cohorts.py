@@ -17,6 +17,7 @@ from clientele.functions import (
     diff_days,
     format_month_year,
     parse_dotted_date,
+    ratio,
     round_half_up_ratio,
 )
 
@@ -147,6 +148,45 @@ def days_to_first_repurchase(first_purchases: DataFrame, purchases: DataFrame) -
                     "product_line", "first_buyers", "returners", "avg_days"))
 
 
+def venue_repurchase_rates(first_purchases: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per first-purchase venue: customers, and how many bought again anywhere and there.
+
+    A customer is a distinct user whose first purchase (parseable date,
+    non-NULL user and venue) was at the venue. They bought again when some
+    later purchase of theirs, at any venue, is dated on or after that first
+    purchase, and again at the same venue when such a purchase was at that
+    venue. Later purchases are reduced to each user's and each (user,
+    venue)'s latest date before they meet the first purchases, so a heavy
+    buyer adds one row per venue, and the per-venue distinct counts are
+    combined map-side, so a venue with most customers never has to fit one
+    task.
+    """
+    firsts = (first_purchases
+              .select("user_id", "venue_id",
+                      parse_dotted_date("first_purchase_date").alias("first_date"))
+              .where(F.col("first_date").isNotNull() & F.col("user_id").isNotNull()
+                     & F.col("venue_id").isNotNull())
+              .distinct())
+    later = (purchases.select("user_id", "venue_id",
+                              parse_dotted_date("purchase_date").alias("purchase_date"))
+             .where(F.col("purchase_date").isNotNull()))
+    last_any = later.groupBy("user_id").agg(F.max("purchase_date").alias("last_any"))
+    last_here = (later.groupBy("user_id", "venue_id")
+                 .agg(F.max("purchase_date").alias("last_here")))
+    flagged = (firsts.join(last_any, "user_id", "left")
+               .join(last_here, ["user_id", "venue_id"], "left")
+               .select("venue_id", "user_id",
+                       (F.col("last_any") >= F.col("first_date")).alias("again"),
+                       (F.col("last_here") >= F.col("first_date")).alias("again_here")))
+    return (flagged.groupBy("venue_id")
+            .agg(F.count_distinct("user_id").alias("customers"),
+                 F.count_distinct(F.when(F.col("again"), F.col("user_id"))).alias("repurchasers"),
+                 F.count_distinct(F.when(F.col("again_here"), F.col("user_id")))
+                 .alias("same_venue_repurchasers"))
+            .withColumn("repurchase_rate", ratio("repurchasers", "customers"))
+            .withColumn("same_venue_rate", ratio("same_venue_repurchasers", "customers")))
+
+
 def _checks(*pairs: tuple[str, Column]) -> Column:
     return F.explode(F.array(*[F.struct(F.lit(name).alias("check"), value.cast("long").alias("rows"))
                                for name, value in pairs]))

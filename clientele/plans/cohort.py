@@ -113,6 +113,30 @@ FROM (SELECT DISTINCT * FROM purchases) WHERE {_PURCHASE_DATE} IS NOT NULL
 """
 
 
+VENUE_REPURCHASE_RATES_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT user_id, venue_id, {_FIRST_DATE} AS first_date FROM first_purchases
+), p AS (
+  SELECT user_id, venue_id, {_PURCHASE_DATE} AS d FROM purchases
+), flags AS (
+  SELECT f.venue_id, f.user_id,
+         bool_or(p.d >= f.first_date) AS again,
+         bool_or(p.d >= f.first_date AND p.venue_id = f.venue_id) AS again_here
+  FROM f LEFT JOIN p ON p.user_id = f.user_id
+  WHERE f.first_date IS NOT NULL AND f.user_id IS NOT NULL AND f.venue_id IS NOT NULL
+  GROUP BY f.venue_id, f.user_id, f.first_date
+)
+SELECT venue_id, count(DISTINCT user_id) AS customers,
+       count(DISTINCT user_id) FILTER (WHERE again) AS repurchasers,
+       count(DISTINCT user_id) FILTER (WHERE again_here) AS same_venue_repurchasers,
+       (count(DISTINCT user_id) FILTER (WHERE again))::DOUBLE / count(DISTINCT user_id)
+         AS repurchase_rate,
+       (count(DISTINCT user_id) FILTER (WHERE again_here))::DOUBLE / count(DISTINCT user_id)
+         AS same_venue_rate
+FROM flags GROUP BY venue_id
+"""
+
+
 def report_unparseable_dates(spark: SparkSession, job: str, first: DataFrame,
                              purchases: DataFrame) -> str:
     """Write the rows left out for unparseable dates, with their raw text."""
@@ -163,3 +187,9 @@ def load_purchase_files(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(cohorts.unparseable_purchase_dates(first, purchases), f"{run}/quarantine")
     typed = write_table(cohorts.typed_purchases(first, purchases), f"{run}/purchases")
     return spark.read.parquet(typed)
+
+
+def venue_repurchase_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-purchase venue, the share of its customers who bought again, and there."""
+    first, later = load(spark, data_dir, "first_purchases", "purchases")
+    return cohorts.venue_repurchase_rates(first, later)

@@ -24,6 +24,7 @@ from tests.compare import assert_matches_sql
     (plans.days_to_first_repurchase, plans.DAYS_TO_FIRST_REPURCHASE_SQL, True),
     (plans.purchase_integrity_report, plans.PURCHASE_INTEGRITY_SQL, False),
     (plans.load_purchase_files, plans.TYPED_PURCHASES_SQL, False),
+    (plans.venue_repurchase_rates, plans.VENUE_REPURCHASE_RATES_SQL, False),
 ])
 def test_job_matches_sql(spark, request, data, job, sql, ordered):
     data_dir = request.getfixturevalue(data)

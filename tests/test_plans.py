@@ -34,7 +34,8 @@ JOBS = [cohort.cohort_retention_all_lines, cohort.days_to_first_repurchase,
         web.revenue_reconciliation, web.top_purchased_products,
         housing.peer_fill_candidates, housing.housing_duplicate_rows,
         housing.property_sales_by_city_year, hotel.hotel_rating_trend,
-        web.session_length_by_device, housing.parcel_resale_gaps]
+        web.session_length_by_device, housing.parcel_resale_gaps,
+        cohort.venue_repurchase_rates]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
