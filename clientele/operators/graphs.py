@@ -26,44 +26,53 @@ def _purchase_edges(sessions: DataFrame) -> DataFrame:
             .distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """Every linked node with the smallest node that it can reach.
+
+    ``links`` has columns ``a`` and ``b`` of one type. Returns (node, label).
+    Each round both ends of a link learn the smaller of their labels, and so
+    does the node that the larger label names; then every node takes its
+    label's label. Long chains therefore shrink by a factor each round,
+    whatever the order of their names, and rounds go on until no label
+    changes: labels only fall, so that always comes.
+    """
+    shared_dir(links.sparkSession)
+    links = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) \
+        .distinct().checkpoint()
+    labels = (links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+              .withColumn("label", F.col("node")).checkpoint())
+    while True:
+        ends = (links.join(labels.toDF("a", "la"), "a").join(labels.toDF("b", "lb"), "b")
+                .where("la != lb").withColumn("least", F.least("la", "lb")))
+        told = (ends.select(F.explode(F.array("a", "b", "la", "lb")).alias("node"), "least")
+                .groupBy("node").agg(F.min("least").alias("least")).checkpoint())
+        if told.isEmpty():
+            return labels
+        hooked = (labels.join(told, "node", "left")
+                  .select("node", F.least("label", "least").alias("label")).checkpoint())
+        hop = hooked.toDF("label", "hop")
+        labels = hooked.join(hop, "label").select("node", F.col("hop").alias("label")).checkpoint()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of a bipartite (visitor, node) graph, labelled by their smallest node.
 
-    Two nodes are connected when some visitor links them. Each round a
-    visitor takes the smallest label among its nodes and each node the
-    smallest label among its visitors; then every node jumps to its
-    label's label, which halves long chains. Edges are never expanded
-    into node pairs, so a visitor with many nodes costs one row per node.
-    Stops when no label changes; raises if that takes over ``max_rounds``.
-    Returns (node, component, component_size).
+    Two nodes are connected when some visitor links them. Every visitor's
+    nodes are linked to the smallest of them, so a visitor with many nodes
+    costs one link per node. Returns (node, component, component_size).
     """
-    shared_dir(edges.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        visitor_label = (edges.join(labels, "node").groupBy("visitor")
-                         .agg(F.min("label").alias("label")))
-        node_label = (edges.join(visitor_label, "visitor").groupBy("node")
-                      .agg(F.min("label").alias("label")))
-        hop = node_label.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = (node_label.join(hop, "label", "left")
-                  .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select("node", F.col("label").alias("component"), "component_size"))
+    first = edges.groupBy("visitor").agg(F.min("node").alias("a"))
+    links = edges.join(first, "visitor").select("a", F.col("node").alias("b"))
+    nodes = edges.select("node").distinct()
+    labels = (nodes.join(smallest_reachable(links), "node", "left")
+              .select("node", F.coalesce("label", "node").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("node", "component", "component_size")
 
 
-def product_copurchase_components(sessions: DataFrame, max_rounds: int = 100) -> DataFrame:
+def product_copurchase_components(sessions: DataFrame) -> DataFrame:
     """Products grouped into communities linked by being bought by the same visitor."""
-    return (connected_components(_purchase_edges(sessions), max_rounds)
+    return (connected_components(_purchase_edges(sessions))
             .withColumnRenamed("node", "product"))
 
 
