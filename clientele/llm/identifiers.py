@@ -158,7 +158,7 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     """Every document's personal data.
 
     ``docs`` has ``doc_id`` and ``text``; others are ignored. Returns per
-    row ``doc_id``, ``text_key`` (``xxhash64`` of the text), ``base`` (see
+    row ``doc_id``, ``row_key`` (a hash of id and text), ``base`` (see
     ``base_entities``) and ``spans``: those and the revealed identifiers that
     touch none of them, ordered by ``start``, with ``end`` and ``kind``. A
     null or empty text has none. Repeated rows have equal results.
@@ -167,7 +167,7 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     candidates = F.transform(find_all(text, CANDIDATE),
                              lambda s: _span(s, len(BASE_KINDS), F.when(s["value"].rlike(KEY), "key")))
-    found = (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), base_entities(text).alias("base"),
+    found = (docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key"), base_entities(text).alias("base"),
                          F.when(text.rlike("[0-9]"), candidates).otherwise(F.array().cast(SPANS)).alias("others"))
              .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     # candidates inside or across a base entity are no values of their own
@@ -184,7 +184,7 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
                 .agg(F.collect_list(F.struct("start", "rank", "end", F.col("found_kind").alias("kind"))).alias("revealed")))
     plain = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
     every = F.array_sort(F.concat(plain, F.coalesce("revealed", F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>"))))
-    return found.join(revealed, "row", "left").select("doc_id", "text_key", plain.alias("base"), every.alias("spans"))
+    return found.join(revealed, "row", "left").select("doc_id", "row_key", plain.alias("base"), every.alias("spans"))
 
 
 def mask_identifiers(docs: DataFrame, mask: str = "[private]") -> DataFrame:
@@ -195,8 +195,7 @@ def mask_identifiers(docs: DataFrame, mask: str = "[private]") -> DataFrame:
             F.try_element_at(done, F.lit(-1))["start"].alias("start"),
             F.greatest(F.try_element_at(done, F.lit(-1))["end"], s["end"]).alias("end"))))).otherwise(
         F.concat(done, F.array(F.struct(s["start"].alias("start"), s["end"].alias("end"))))))
-    found = (find_identifiers(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_key"])
-             .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), merged.alias("_spans")))
-    match = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    return (docs.join(found, match, "left")
+    found = (find_identifiers(docs).where(F.size("spans") > 0).dropDuplicates(["row_key"])
+             .select(F.col("row_key").alias("_key"), merged.alias("_spans")))
+    return (docs.join(found, F.xxhash64(F.col("doc_id").cast("long"), "text") == F.col("_key"), "left")
             .withColumn("text", replace_spans(F.col("text"), F.col("_spans"), mask)).select(*docs.columns))

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientele.llm.words import WHITE_SPACE, byte_table, mixed, slices, word_hashes
@@ -41,6 +41,11 @@ FACTORS = (_random.integers(1, 1 << 32, BANDS * BAND_ROWS, dtype=np.uint32) | 1)
 SHIFTS = _random.integers(0, 1 << 32, BANDS * BAND_ROWS, dtype=np.uint32)[:, None]
 
 
+def row_key() -> Column:
+    """Tells rows apart by ``doc_id`` and ``text``."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes.
 
@@ -101,15 +106,15 @@ def _signed(texts: pa.Array, shingle_words: int) -> dict[str, pa.Array]:
 
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id, text_key, and the set's key, size, bands and odd sketch for every document."""
+    """doc_id, row_key, and the set's key, size, bands and odd sketch for every document."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 yield pa.RecordBatch.from_pydict(
-                    {"doc_id": part["doc_id"], "text_key": part["text_key"]} | _signed(part["text"], shingle_words))
+                    {"doc_id": part["doc_id"], "row_key": part["row_key"]} | _signed(part["text"], shingle_words))
 
-    return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-            .mapInArrow(sign, "doc_id long, text_key long, set_key long, n_shingles long, "
+    return (docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text")
+            .mapInArrow(sign, "doc_id long, row_key long, set_key long, n_shingles long, "
                               "bands array<long>, sketch binary"))
 
 
@@ -172,11 +177,10 @@ def similar_links(docs: DataFrame, signed: DataFrame, shingle_words: int, simila
     near = neighbourhoods(signed).checkpoint()
     # one text stands for all copies of its set
     chosen = (signed.join(near.select("set_key").distinct(), "set_key")
-              .groupBy("set_key").agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "sketch")).alias("one"))
+              .groupBy("set_key").agg(F.min(F.struct("row_key", "n_shingles", "sketch")).alias("one"))
               .select("set_key", "one.*"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    chosen = chosen.join(texts, chosen.doc_id.eqNullSafe(texts.doc_id) & (chosen.text_key == texts.text_key)) \
-        .select("set_key", "n_shingles", "sketch", "text")
+    chosen = (chosen.join(docs.select(row_key().alias("row_key"), "text"), "row_key")
+              .select("set_key", "n_shingles", "sketch", "text"))
     parts = (near.join(signed.groupBy("set_key").agg(F.first("n_shingles").alias("n_shingles")), "set_key")
              .groupBy("centre").agg(F.greatest(F.ceil(F.count("*") / PART_TEXTS),
                                                F.ceil(F.sum("n_shingles") / PART_SHINGLES)).cast("int").alias("parts")))
@@ -210,7 +214,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     ``similarity``; groups are what links connect. A link at exactly 0.8
     shares no band, and so is missed, with a probability of 3 in a million.
 
-    Returns one row per row of ``docs``: ``doc_id``, ``n_shingles``,
+    Returns one row per row of ``docs``: ``doc_id``, ``row_key`` (a hash of
+    id and text), ``n_shingles``,
     ``group_key`` (equal within a group; null without words) and
     ``component_id``, the smallest ``doc_id`` of the group. A null or empty
     text has no shingles and is its own group. Repeated rows share a group.
@@ -220,9 +225,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     signed = signatures(docs, shingle_words).checkpoint()
     links = similar_links(docs, signed.where("set_key IS NOT NULL"), shingle_words, similarity)
     labels = smallest_reachable(links).withColumnsRenamed({"node": "set_key", "label": "group"})
-    grouped = (signed.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left")
-               .select("doc_id", "n_shingles", F.coalesce("group", "set_key").alias("group_key")))
+    grouped = (signed.select("doc_id", "row_key", "n_shingles", "set_key").join(labels, "set_key", "left")
+               .select("doc_id", "row_key", "n_shingles", F.coalesce("group", "set_key").alias("group_key")))
     smallest = (grouped.where("group_key IS NOT NULL").groupBy("group_key")
                 .agg(F.min("doc_id").alias("smallest"), F.count("*").alias("members")).where("members > 1"))
     return (grouped.join(smallest, "group_key", "left")
-            .select("doc_id", "n_shingles", "group_key", F.coalesce("smallest", "doc_id").alias("component_id")))
+            .select("doc_id", "row_key", "n_shingles", "group_key", F.coalesce("smallest", "doc_id").alias("component_id")))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
+    """``docs`` with one document of each group, that with the smallest ``doc_id``; of repeated rows one stays.
+
+    Documents without words are kept.
+    """
+    groups = near_duplicates(docs, shingle_words, similarity)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).getField("row_key")
+    kept = groups.groupBy(F.coalesce("group_key", "row_key")).agg(first.alias("_row_key")).select("_row_key")
+    repeat = F.expr("row_number() OVER (PARTITION BY _row_key ORDER BY _row_key)")
+    return (docs.withColumn("_row_key", row_key()).join(kept.distinct(), "_row_key")
+            .withColumn("_repeat", repeat).where("_repeat = 1").select(*docs.columns))
