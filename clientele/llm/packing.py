@@ -51,9 +51,10 @@ def _byte_of_sign() -> dict[str, int]:
 def load_encoding(vocabulary: str) -> tiktoken.Encoding:
     """The byte-level BPE in a tokenizer's JSON text; special tokens in a text are ordinary text."""
     model, signs = json.loads(vocabulary), _byte_of_sign()
-    special = {t["content"] for t in model.get("added_tokens", []) if t["special"]}
+    # They are never looked for in a text, but without any of them the library searches at every character.
+    special = {t["content"]: t["id"] for t in model.get("added_tokens", []) if t["special"]}
     ranks = {bytes(signs[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("documents", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("documents", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, most_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
