@@ -8,7 +8,7 @@ it stands for.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,10 +36,20 @@ WORD_TABLE = byte_table(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x
 
 def distinct_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The distinct words of some texts, each word's number among them, and where a text's words begin."""
-    words, (raw, _) = find_words(texts, WORD_TABLE), text_bytes(texts)
-    distinct, first, numbers = np.unique(words.hashes, return_index=True, return_inverse=True)
-    data = raw.tobytes()
-    return [data[a:b] for a, b in zip(words.starts[first].tolist(), words.stops[first].tolist())], numbers, words.firsts
+    hashes, spellings, numbers, sizes = [], [], [], [np.zeros(1, dtype=np.int64)]
+    for part in slices(pa.RecordBatch.from_arrays([texts], ["text"])):
+        words, (raw, _) = find_words(part["text"], WORD_TABLE), text_bytes(part["text"])
+        distinct, first, own = np.unique(words.hashes, return_index=True, return_inverse=True)
+        data = raw.tobytes()
+        numbers.append(own + len(spellings))
+        hashes.append(distinct)
+        spellings += [data[a:b] for a, b in zip(words.starts[first].tolist(), words.stops[first].tolist())]
+        sizes.append(np.diff(words.firsts))
+    firsts = np.cumsum(np.concatenate(sizes))
+    if len(hashes) < 2:  # the usual case: one slice has numbered them already
+        return spellings, numbers[0] if numbers else firsts[:0], firsts
+    _, first, merged = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    return [spellings[i] for i in first.tolist()], merged[np.concatenate(numbers)], firsts
 
 
 def _bags(rows: np.ndarray, columns: np.ndarray, shares: np.ndarray, n_rows: int):
@@ -57,10 +67,11 @@ def _bags(rows: np.ndarray, columns: np.ndarray, shares: np.ndarray, n_rows: int
     return times
 
 
-def _telling(grams: list[np.ndarray], truth: np.ndarray) -> np.ndarray:
+def _telling(grams: Iterable[np.ndarray], truth: np.ndarray) -> np.ndarray:
     """Buckets whose share of texts differs between the labels by more than chance; the others' vectors stay 0."""
-    found = np.stack([np.bincount(np.concatenate([g for g, t in zip(grams, truth) if t == label]), minlength=BUCKETS)
-                      for label in (0, 1)])
+    found = np.zeros((2, BUCKETS), dtype=np.int64)
+    for own, label in zip(grams, truth.tolist()):
+        found[label, np.unique(own)] += 1
     n = np.bincount(truth, minlength=2)
     share = (found.sum(axis=0) + 0.5) / (n.sum() + 1)
     spread = np.sqrt(share * (1 - share) * (1 / n[0] + 1 / n[1])) + 1e-9
@@ -83,20 +94,23 @@ class ToxicityModel:
             return cls(np.zeros((BUCKETS, DIMENSIONS), np.float32), np.zeros((DIMENSIONS, 2), np.float32), bias)
         words, numbers, firsts = distinct_words(pa.array(texts, pa.string()))
         owner, gram = ngrams(words, SHORTEST, LONGEST, BUCKETS)
-        order = np.argsort(owner, kind="stable")
+        order = np.argsort(owner, kind="stable").astype(np.int32)
         owner, gram, sizes = owner[order], gram[order], np.bincount(owner, minlength=len(words))
-        weight, grams = 1 / np.repeat(sizes, sizes), np.split(gram, np.cumsum(sizes)[:-1])
+        del order
+        grams = np.split(gram, np.cumsum(sizes)[:-1])
         row = np.repeat(np.arange(len(texts)), np.diff(firsts))
         pairs, counts = np.unique(row * len(words) + numbers, return_counts=True)
         row, word = pairs // len(words), pairs % len(words)
         # a few telling words among hundreds must move the mean
         part = counts * SCALE / (np.diff(firsts) + NEUTRAL_WORDS)[row]
         edges = np.searchsorted(row, np.arange(len(texts) + 1))
-        telling = _telling([np.unique(np.concatenate([gram[:0], *(grams[w] for w in word[a:b])]))
-                            for a, b in zip(edges[:-1], edges[1:])], truth)
+        telling = _telling((np.concatenate([gram[:0], *(grams[w] for w in word[a:b])])
+                            for a, b in zip(edges[:-1], edges[1:])), truth)
+        del grams
         kept = telling[gram]
         used, gram = np.unique(gram[kept], return_inverse=True)
-        owner, weight = owner[kept], weight[kept]
+        owner = owner[kept]
+        weight = 1 / sizes[owner]
         kept = np.isin(word, owner)
         row, word, part = row[kept], word[kept], part[kept]
         to_words, to_texts = _bags(owner, gram, weight, len(words)), _bags(row, word, part, len(texts))

@@ -59,7 +59,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[first:offsets[-1]] if len(offsets) else raw[:0], offsets - first
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into runs of rows whose texts have at most ``most_bytes``, or into single rows."""
     _, offsets = text_bytes(batch[column])
     low = 0
@@ -96,7 +96,7 @@ def find_words(texts: pa.Array, table: np.ndarray) -> Words:
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | cut[1:n]
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    powers, inverses = _powers(1 << max(22, int(n).bit_length()))
+    powers, inverses = _powers(1 << max(21, int(n).bit_length()))
     values *= powers[:n]
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(values, out=sums[1:])
@@ -123,6 +123,6 @@ def ngrams(words: list[bytes], shortest: int, longest: int, buckets: int) -> tup
         whole = whole[:-1] if n == 2 else whole[:-1] & ~edge[n - 2:-1]
         if n >= shortest:
             places = np.flatnonzero(whole)
-            owners.append(word[places])
-            found.append((mixed(codes[places]) % np.uint64(buckets)).astype(np.int64))
+            owners.append(word[places].astype(np.int32))
+            found.append((mixed(codes[places]) % np.uint64(buckets)).astype(np.int32))
     return np.concatenate(owners), np.concatenate(found)
