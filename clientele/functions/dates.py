@@ -29,7 +29,9 @@ def parse_dotted_date(c) -> Column:
     Spark reads two-digit years as 2000 to 2099, so years from 2069 on are
     moved back a century. NULL, other layouts and impossible days give NULL.
     """
-    d = F.try_to_date(_col(c), "d.M.yy")
+    # On its own the parser also takes longer runs of digits.
+    text = F.when(_col(c).rlike(r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{2}$"), _col(c))
+    d = F.try_to_date(text, "d.M.yy")
     return (F.when(F.year(d) >= 2000 + FIRST_TWENTIETH_CENTURY_YEAR, F.add_months(d, -1200))
             .otherwise(d))
 

@@ -274,6 +274,7 @@ def apply_purchase_batch(spark, job_dir: str, batch_id: str, purchases: DataFram
     earlier batches (never from raw files) and merged over the previous
     table. Distinct users make overlaps between batches harmless, and a
     committed batch is skipped, so reruns and restarts never double count.
+    A batch whose id sorts before a committed one is refused.
     Returns the path of the table after this batch.
     """
     from clientele.sources import snapshots
@@ -281,6 +282,7 @@ def apply_purchase_batch(spark, job_dir: str, batch_id: str, purchases: DataFram
     target = snapshots.snapshot_path(table_dir, batch_id)
     if snapshots.is_committed(spark, target):
         return target
+    snapshots.refuse_late(spark, table_dir, batch_id)
     members = spark.read.parquet(f"{job_dir}/members")
     sizes = spark.read.parquet(f"{job_dir}/sizes")
     triples = (members.join(purchase_months(purchases), "user_id")

@@ -8,12 +8,14 @@ bring only single numbers back to the driver to decide when to stop.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientele.operators.funnel import PURCHASE
 from clientele.operators.products import product_rows
-from clientele.runtime import shared_dir
+from clientele.runtime import new_run_dir, shared_dir
 
 DAMPING = 0.85
 
@@ -36,22 +38,30 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     whatever the order of their names, and rounds go on until no label
     changes: labels only fall, so that always comes.
     """
-    shared_dir(links.sparkSession)
-    links = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) \
-        .distinct().checkpoint()
-    labels = (links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-              .withColumn("label", F.col("node")).checkpoint())
-    while True:
+    spark = links.sparkSession
+    folder = new_run_dir(spark, "components")
+
+    # Written tables, not checkpoints: Spark multiplies the estimated sizes of
+    # checkpointed tables at every join, and ten rounds of that stall the planner.
+    def write(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    links = write(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                  .distinct(), "links")
+    labels = write(links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+                   .withColumn("label", F.col("node")), "labels-0")
+    for turn in itertools.count(1):
         ends = (links.join(labels.toDF("a", "la"), "a").join(labels.toDF("b", "lb"), "b")
                 .where("la != lb").withColumn("least", F.least("la", "lb")))
-        told = (ends.select(F.explode(F.array("a", "b", "la", "lb")).alias("node"), "least")
-                .groupBy("node").agg(F.min("least").alias("least")).checkpoint())
+        told = write(ends.select(F.explode(F.array("a", "b", "la", "lb")).alias("node"), "least")
+                     .groupBy("node").agg(F.min("least").alias("least")), f"told-{turn}")
         if told.isEmpty():
             return labels
         hooked = (labels.join(told, "node", "left")
-                  .select("node", F.least("label", "least").alias("label")).checkpoint())
+                  .select("node", F.least("label", "least").alias("label")))
         hop = hooked.toDF("label", "hop")
-        labels = hooked.join(hop, "label").select("node", F.col("hop").alias("label")).checkpoint()
+        labels = write(hooked.join(hop, "label").select("node", F.col("hop").alias("label")), f"labels-{turn}")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

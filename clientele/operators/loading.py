@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clientele.functions import parse_dotted_date
 from clientele.sources import overwrite_partitions, write_table
 from clientele.sources import snapshots
+from clientele.sources.schemas import SESSIONS
 
 log = logging.getLogger("clientele")
 
@@ -33,13 +34,20 @@ def valid_session(sessions: DataFrame) -> Column:
             & is_calendar_day("shard"))
 
 
-def shard_load_report(sessions: DataFrame) -> DataFrame:
-    """Per shard in the input: valid rows, valid rows from another day, invalid rows."""
+def shard_load_report(spark: SparkSession, sessions: DataFrame, target: str) -> DataFrame:
+    """Per delivered shard: rows in ``target``, those from another day, and invalid rows delivered."""
     valid = F.coalesce(valid_session(sessions), F.lit(False))
-    return (sessions.groupBy("shard")
-            .agg(F.count_if(valid).alias("rows"),
-                 F.count_if(valid & (F.col("date") != F.col("shard"))).alias("late_rows"),
-                 F.count_if(~valid).alias("rejected")))
+    delivered = (sessions.groupBy(F.col("shard").alias("delivered"))
+                 .agg(F.count_if(~valid).alias("rejected")))
+    table = (spark.read.schema(SESSIONS).parquet(target)
+             if snapshots.partition_folders(spark, target, "shard")
+             else spark.createDataFrame([], SESSIONS))
+    loaded = (table.groupBy("shard")
+              .agg(F.count(F.lit(1)).alias("rows"),
+                   F.count_if(F.col("date") != F.col("shard")).alias("late_rows")))
+    return (delivered.join(loaded, F.col("delivered") == F.col("shard"), "left")
+            .select(F.col("delivered").alias("shard"), F.coalesce("rows", F.lit(0)).alias("rows"),
+                    F.coalesce("late_rows", F.lit(0)).alias("late_rows"), "rejected"))
 
 
 def load_session_shards(spark: SparkSession, sessions: DataFrame, target: str,
@@ -50,8 +58,9 @@ def load_session_shards(spark: SparkSession, sessions: DataFrame, target: str,
     and each finished group is recorded under ``target/_progress``. A rerun
     after a stop skips recorded groups and rewrites the interrupted one,
     whose partial files are replaced rather than added to, so every shard
-    ends up written exactly once. Invalid rows go to ``quarantine``.
-    Returns the per-shard report.
+    ends up written exactly once. Each delivery's invalid rows go to a
+    snapshot of their own in ``quarantine``, named by a digest of the rows,
+    so a rerun adds nothing. Returns the per-shard report.
     """
     valid = F.coalesce(valid_session(sessions), F.lit(False))
     progress = f"{target}/_progress"
@@ -69,9 +78,13 @@ def load_session_shards(spark: SparkSession, sessions: DataFrame, target: str,
         (spark.createDataFrame([(s,) for s in group], "shard string").coalesce(1)
          .write.mode("overwrite").parquet(snapshots.snapshot_path(progress, group[0])))
         log.info("loaded shards %s..%s", group[0], group[-1])
-    if not snapshots.is_committed(spark, quarantine):
-        write_table(sessions.where(~valid), quarantine, mode="overwrite")
-    return shard_load_report(sessions)
+    rejected = sessions.where(~valid)
+    count, digest = rejected.agg(F.count(F.lit(1)), F.sum(
+        F.xxhash64(*rejected.columns).cast("decimal(38,0)"))).first()
+    rejects = snapshots.snapshot_path(quarantine, f"{count}-{digest or 0}")
+    if not snapshots.is_committed(spark, rejects):
+        write_table(rejected, rejects, mode="overwrite")
+    return shard_load_report(spark, sessions, target)
 
 
 def replace_shards(batch: DataFrame, target: str) -> DataFrame:
@@ -104,11 +117,13 @@ def upsert_batch(spark: SparkSession, table_dir: str, batch_id: str, rows: DataF
     already committed is left as it is, so rerunning one batch or all of
     them after a stop changes nothing. Within the batch, rows sharing a key
     collapse to one (the largest row, so the choice is deterministic).
-    Returns the snapshot path.
+    A batch whose id sorts before a committed one is refused. Returns the
+    snapshot path.
     """
     target = snapshots.snapshot_path(table_dir, batch_id)
     if snapshots.is_committed(spark, target):
         return target
+    snapshots.refuse_late(spark, table_dir, batch_id)
     others = [c for c in rows.columns if c not in key]
     updates = (rows.groupBy(*key).agg(F.max(F.struct(*others)).alias("_row"))
                .select(*key, "_row.*").select(*rows.columns))
@@ -125,6 +140,8 @@ def upsert_batch(spark: SparkSession, table_dir: str, batch_id: str, rows: DataF
 def merge_purchase_batch(spark: SparkSession, table_dir: str, quarantine_dir: str,
                          batch_id: str, raw: DataFrame) -> str:
     """Parse one batch of raw purchases, quarantine bad dates, upsert by purchase id."""
+    if not snapshots.is_committed(spark, snapshots.snapshot_path(table_dir, batch_id)):
+        snapshots.refuse_late(spark, table_dir, batch_id)
     good, bad = split_parsed_dates(raw, "purchase_date", "parsed_date")
     target = snapshots.snapshot_path(quarantine_dir, batch_id)
     if not snapshots.is_committed(spark, target):

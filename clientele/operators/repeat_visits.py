@@ -41,21 +41,19 @@ def repeat_guest_pairs(reviews: DataFrame) -> DataFrame:
 
 
 def first_two_stays(reviews: DataFrame) -> DataFrame:
-    """One row per repeat pair with structs ``first`` and ``second``.
+    """One row per repeat pair with structs ``first`` and ``second``: its first two stays by (date, id).
 
     Each struct holds ``review_date``, ``review_id`` and the five ratings of
-    that stay. The first stay is the minimum of (date, id); the second is
-    the minimum over the pair's other reviews.
+    that stay. Stays are numbered as in ``review_visit_order``, so a pair
+    with a huge number of reviews is split over many tasks.
     """
     stay = F.struct("review_date", "review_id", *RATINGS)
-    known = _known_guests(reviews)
-    firsts = (known.groupBy(*PAIR)
-              .agg(F.count(F.lit(1)).alias("stays"), F.min(stay).alias("first"))
-              .where(F.col("stays") >= 2))
-    seconds = (known.join(firsts.select(*PAIR, F.col("first.review_id").alias("first_id")), PAIR)
-               .where(F.col("review_id") != F.col("first_id"))
-               .groupBy(*PAIR).agg(F.min(stay).alias("second")))
-    return firsts.join(seconds, PAIR).select(*PAIR, "stays", "first", "second")
+    numbered = number_in_group(_known_guests(reviews).select(*PAIR, "review_date", "review_id", *RATINGS),
+                               PAIR, ["review_date", "review_id"], "visit_order")
+    return (numbered.where(F.col("visit_order") <= 2).groupBy(*PAIR)
+            .agg(F.max(F.when(F.col("visit_order") == 1, stay)).alias("first"),
+                 F.max(F.when(F.col("visit_order") == 2, stay)).alias("second"))
+            .where(F.col("second").isNotNull()))
 
 
 def review_visit_order(reviews: DataFrame) -> DataFrame:

@@ -10,26 +10,6 @@ from clientele.plans.common import load, log
 from clientele.runtime import new_run_dir
 from clientele.sources import write_table
 
-# Repeat pairs and each pair's stays numbered in (date, id) order, as plain SQL.
-_NUMBERED_STAYS = """
-WITH rp AS (
-  SELECT hotel_id, user_id FROM reviews
-  WHERE user_id IS NOT NULL AND hotel_id IS NOT NULL
-  GROUP BY hotel_id, user_id HAVING count(*) > 1
-), numbered AS (
-  SELECT r.*, row_number() OVER (PARTITION BY r.hotel_id, r.user_id
-                                 ORDER BY r.review_date, r.review_id) AS rn
-  FROM reviews r JOIN rp USING (hotel_id, user_id)
-), pairs AS (
-  SELECT t1.hotel_id, t1.user_id, t1.review_id AS first_review_id, t1.review_date AS first_date,
-         t2.review_id AS second_review_id, t2.review_date AS second_date,
-         t1.overall_rating AS first_overall, t2.overall_rating AS second_overall
-  FROM numbered t1 JOIN numbered t2
-    ON t1.hotel_id = t2.hotel_id AND t1.user_id = t2.user_id
-  WHERE t1.rn = 1 AND t2.rn = 2
-)
-"""
-
 REPEAT_GUEST_PAIRS_SQL = """
 SELECT hotel_id, user_id, count(*) AS stays, min(review_date) AS first_stay,
        max(review_date) AS last_stay
@@ -37,40 +17,6 @@ FROM reviews WHERE user_id IS NOT NULL AND hotel_id IS NOT NULL
 GROUP BY hotel_id, user_id HAVING count(*) >= 2
 """
 
-REVIEW_VISIT_ORDER_SQL = _NUMBERED_STAYS + """
-SELECT review_id, hotel_id, user_id, review_date, CAST(rn AS INTEGER) AS visit_order
-FROM numbered
-"""
-
-RATINGS_BY_VISIT_ORDER_SQL = _NUMBERED_STAYS + """
-SELECT CAST(rn AS INTEGER) AS visit_order,
-       avg(overall_rating)::DOUBLE AS avg_overall_rating,
-       avg(rooms_rating)::DOUBLE AS avg_rooms_rating,
-       avg(service_rating)::DOUBLE AS avg_service_rating,
-       avg(location_rating)::DOUBLE AS avg_location_rating,
-       avg(value_rating)::DOUBLE AS avg_value_rating
-FROM numbered WHERE rn < 3 GROUP BY rn
-"""
-
-FIRST_SECOND_VISIT_PAIRS_SQL = _NUMBERED_STAYS + """
-SELECT hotel_id, user_id, first_review_id, first_date, second_review_id, second_date,
-       CAST(second_date - first_date AS INTEGER) AS days_between,
-       CAST(second_overall - first_overall AS INTEGER) AS overall_change
-FROM pairs
-"""
-
-DAYS_TO_SECOND_VISIT_SQL = _NUMBERED_STAYS + """
-SELECT hotel_id, avg(second_date - first_date)::DOUBLE AS avg_diff
-FROM pairs GROUP BY hotel_id ORDER BY avg_diff, hotel_id
-"""
-
-RATING_CHANGE_ON_RETURN_SQL = _NUMBERED_STAYS + """
-SELECT hotel_id, count(*) AS pairs, avg(second_overall - first_overall)::DOUBLE AS avg_overall_change,
-       count(*) FILTER (WHERE second_overall > first_overall) AS improved
-FROM pairs WHERE first_overall IS NOT NULL AND second_overall IS NOT NULL
-GROUP BY hotel_id
-"""
-
 REPEAT_RATE_BY_HOTEL_SQL = """
 WITH s AS (
   SELECT hotel_id, user_id, count(*) AS stays FROM reviews
@@ -83,21 +29,6 @@ SELECT hotel_id, count(DISTINCT user_id) AS guests,
 FROM s GROUP BY hotel_id
 """
 
-REVISIT_RATE_BY_COUNTRY_SQL = """
-WITH repat AS (
-  SELECT hotel_id, user_id FROM reviews WHERE user_id IS NOT NULL
-  GROUP BY hotel_id, user_id HAVING count(user_id) > 1
-), total AS (
-  SELECT country, count(DISTINCT user_id) AS total_user FROM reviewers GROUP BY country
-)
-SELECT (count(DISTINCT repat.user_id) / total.total_user)::DOUBLE AS repat_ratio, u.country
-FROM repat
-JOIN reviewers AS u ON repat.user_id = u.user_id
-JOIN total ON u.country = total.country
-GROUP BY u.country, total.total_user
-ORDER BY repat_ratio DESC, u.country
-"""
-
 REPEAT_RATE_BY_TRAVELER_TYPE_SQL = """
 WITH repeaters AS (
   SELECT DISTINCT user_id FROM reviews

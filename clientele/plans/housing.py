@@ -13,13 +13,12 @@ from clientele.sources import write_table
 # Cast and fill in plain SQL: a missing address takes the smallest address of
 # another sale of the same parcel.
 _CAST_AND_FILL = """
-WITH cast_sales AS (
-  SELECT * REPLACE (CAST(SaleDate AS DATE) AS SaleDate) FROM housing
-), filled AS (
-  SELECT t1.* REPLACE (coalesce(t1.PropertyAddress, (
-           SELECT min(t2.PropertyAddress) FROM cast_sales t2
-           WHERE t2.ParcelID = t1.ParcelID AND t2.UniqueID <> t1.UniqueID)) AS PropertyAddress)
-  FROM cast_sales t1
+WITH filled AS (
+  SELECT * REPLACE (CAST(SaleDate AS DATE) AS SaleDate,
+                    CASE WHEN PropertyAddress IS NULL AND ParcelID IS NOT NULL
+                         THEN min(PropertyAddress) OVER (PARTITION BY ParcelID)
+                         ELSE PropertyAddress END AS PropertyAddress)
+  FROM housing
 )"""
 
 
@@ -42,36 +41,23 @@ CLEAN_PROPERTY_SALES_SQL = _CAST_AND_FILL + f"""
                          WHEN SoldAsVacant = 'N' THEN 'No'
                          ELSE SoldAsVacant END AS SoldAsVacant)
   FROM split
-), numbered AS (
-  SELECT *, row_number() OVER (PARTITION BY ParcelID, PropertyAddress, SalePrice, SaleDate,
-                                            LegalReference ORDER BY UniqueID) AS row_num
-  FROM recoded
 )
-SELECT UniqueID, ParcelID, LandUse, SaleDate, SalePrice, LegalReference, SoldAsVacant, Acreage,
+SELECT DISTINCT ON (ParcelID, PropertyAddress, SalePrice, SaleDate, LegalReference)
+       UniqueID, ParcelID, LandUse, SaleDate, SalePrice, LegalReference, SoldAsVacant, Acreage,
        LandValue, BuildingValue, TotalValue, YearBuilt, Bedrooms, FullBath, HalfBath,
        PropertySplitAddress, PropertySplitCity, OwnerSplitAddress, OwnerSplitCity, OwnerSplitState
-FROM numbered WHERE row_num = 1
+FROM recoded
+ORDER BY ParcelID, PropertyAddress, SalePrice, SaleDate, LegalReference, UniqueID
 """
 
 MISSING_PROPERTY_ADDRESSES_SQL = "SELECT * FROM housing WHERE PropertyAddress IS NULL"
 
-PEER_FILL_CANDIDATES_SQL = """
-SELECT t1.ParcelID AS parcel_id, t1.UniqueID AS row_id, t2.UniqueID AS donor_id,
-       t2.PropertyAddress AS donor_address,
-       coalesce(t1.PropertyAddress, t2.PropertyAddress) AS filled_address
-FROM housing t1 JOIN housing t2 ON t1.ParcelID = t2.ParcelID AND t1.UniqueID <> t2.UniqueID
-WHERE t1.PropertyAddress IS NULL
-"""
-
 FILL_PROPERTY_ADDRESS_SQL = """
-SELECT t1.UniqueID, t1.ParcelID,
-       coalesce(t1.PropertyAddress, (
-         SELECT min(t2.PropertyAddress) FROM housing t2
-         WHERE t2.ParcelID = t1.ParcelID AND t2.UniqueID <> t1.UniqueID)) AS PropertyAddress,
-       t1.PropertyAddress IS NULL AND (
-         SELECT min(t2.PropertyAddress) FROM housing t2
-         WHERE t2.ParcelID = t1.ParcelID AND t2.UniqueID <> t1.UniqueID) IS NOT NULL AS filled
-FROM housing t1
+SELECT UniqueID, ParcelID, coalesce(PropertyAddress, donor) AS PropertyAddress,
+       PropertyAddress IS NULL AND donor IS NOT NULL AS filled
+FROM (SELECT *, CASE WHEN ParcelID IS NOT NULL
+                     THEN min(PropertyAddress) OVER (PARTITION BY ParcelID) END AS donor
+      FROM housing)
 """
 
 SOLD_AS_VACANT_COUNTS_SQL = """
@@ -79,13 +65,13 @@ SELECT SoldAsVacant, count(SoldAsVacant) AS value_count FROM housing GROUP BY So
 """
 
 HOUSING_DUPLICATE_ROWS_SQL = _CAST_AND_FILL + """
-, numbered AS (
-  SELECT *, row_number() OVER w AS row_num, first_value(UniqueID) OVER w AS kept_id
+, marked AS (
+  SELECT UniqueID, ParcelID, SaleDate, LegalReference,
+         min(UniqueID) OVER (PARTITION BY ParcelID, PropertyAddress, SalePrice, SaleDate,
+                                          LegalReference) AS kept_id
   FROM filled
-  WINDOW w AS (PARTITION BY ParcelID, PropertyAddress, SalePrice, SaleDate, LegalReference
-               ORDER BY UniqueID)
 )
-SELECT UniqueID, kept_id, ParcelID, SaleDate, LegalReference FROM numbered WHERE row_num > 1
+SELECT UniqueID, kept_id, ParcelID, SaleDate, LegalReference FROM marked WHERE UniqueID > kept_id
 """
 
 PROPERTY_SALES_BY_CITY_YEAR_SQL = f"""

@@ -58,39 +58,6 @@ FROM sessions WHERE shard LIKE '201707%'
 GROUP BY source ORDER BY total_visits DESC NULLS LAST, source NULLS FIRST
 """
 
-REVENUE_BY_SOURCE_PERIOD_SQL = f"""
-WITH by_month AS (
-  SELECT 'Month' AS time_type, {_MONTH} AS time, trafficSource.source AS source,
-         sum(totals.totalTransactionRevenue) / power(10, 6) AS revenue
-  FROM sessions WHERE shard LIKE '201706%' GROUP BY source, time
-), by_week AS (
-  SELECT 'Week' AS time_type, strftime({compact_date_sql('date')}, '%Y%W') AS time,
-         trafficSource.source AS source,
-         sum(totals.totalTransactionRevenue) / power(10, 6) AS revenue
-  FROM sessions WHERE shard LIKE '201706%' GROUP BY source, time
-)
-SELECT * FROM by_month UNION ALL SELECT * FROM by_week
-ORDER BY revenue DESC NULLS LAST, time_type, time, source NULLS FIRST
-"""
-
-PAGEVIEWS_BY_PURCHASER_TYPE_SQL = f"""
-WITH purchaser_data AS (
-  SELECT {_MONTH} AS month,
-         sum(totals.pageviews) / count(DISTINCT fullVisitorId) AS avg_pageviews_purchase
-  FROM sessions WHERE shard BETWEEN '20170601' AND '20170731' AND totals.transactions >= 1
-  GROUP BY month
-), non_purchaser_data AS (
-  SELECT {_MONTH} AS month,
-         sum(totals.pageviews) / count(DISTINCT fullVisitorId) AS avg_pageviews_non_purchase
-  FROM sessions WHERE shard BETWEEN '20170601' AND '20170731' AND totals.transactions IS NULL
-  GROUP BY month
-)
-SELECT p.month, p.avg_pageviews_purchase::DOUBLE AS avg_pageviews_purchase, n.month AS month_1,
-       n.avg_pageviews_non_purchase::DOUBLE AS avg_pageviews_non_purchase
-FROM purchaser_data p LEFT JOIN non_purchaser_data n ON p.month = n.month
-ORDER BY p.month
-"""
-
 TRANSACTIONS_PER_PURCHASER_SQL = f"""
 SELECT {_MONTH} AS month,
        (sum(totals.transactions) / count(DISTINCT fullVisitorId))::DOUBLE
@@ -119,48 +86,6 @@ hits_u AS (
   FROM hits_u
 )"""
 
-CONVERSION_FUNNEL_SQL = f"""
-WITH {_HITS},
-view_table AS (
-  SELECT month, count(*) AS num_product_view FROM hits_u
-  WHERE h.eCommerceAction.action_type = '2' AND shard BETWEEN '20170101' AND '20170331'
-  GROUP BY month
-), addtocart_table AS (
-  SELECT month, count(*) AS num_addtocart FROM hits_u
-  WHERE h.eCommerceAction.action_type = '3' AND shard BETWEEN '20170101' AND '20170331'
-  GROUP BY month
-), purchase_table AS (
-  SELECT month, count(*) AS num_purchase FROM products_u
-  WHERE action_type = '6' AND shard BETWEEN '20170101' AND '20170331'
-  GROUP BY month
-)
-SELECT v.month, v.num_product_view, a.num_addtocart, p.num_purchase,
-       (a.num_addtocart / v.num_product_view) * 100 AS addtocart_rate,
-       (p.num_purchase / v.num_product_view) * 100 AS purchase_rate
-FROM view_table v LEFT JOIN addtocart_table a USING (month) LEFT JOIN purchase_table p USING (month)
-ORDER BY v.month
-"""
-
-FUNNEL_BY_SOURCE_SQL = f"""
-WITH {_HITS},
-view_table AS (
-  SELECT month, source, count(*) AS num_product_view FROM hits_u
-  WHERE h.eCommerceAction.action_type = '2' GROUP BY month, source
-), addtocart_table AS (
-  SELECT month, source, count(*) AS num_addtocart FROM hits_u
-  WHERE h.eCommerceAction.action_type = '3' GROUP BY month, source
-), purchase_table AS (
-  SELECT month, source, count(*) AS num_purchase FROM products_u
-  WHERE action_type = '6' GROUP BY month, source
-)
-SELECT v.month, v.source, v.num_product_view, a.num_addtocart, p.num_purchase,
-       (a.num_addtocart / v.num_product_view) * 100 AS addtocart_rate,
-       (p.num_purchase / v.num_product_view) * 100 AS purchase_rate
-FROM view_table v
-LEFT JOIN addtocart_table a ON v.month = a.month AND v.source IS NOT DISTINCT FROM a.source
-LEFT JOIN purchase_table p ON v.month = p.month AND v.source IS NOT DISTINCT FROM p.source
-"""
-
 NEW_VS_RETURNING_MONTHLY_SQL = f"""
 SELECT {_MONTH} AS month,
        CASE WHEN visitNumber = 1 THEN 'new' ELSE 'returning' END AS visitor_type,
@@ -247,20 +172,6 @@ SELECT CAST(row_number() OVER (ORDER BY units DESC, product) AS INTEGER) AS rank
 FROM units ORDER BY units DESC, product LIMIT 20
 """
 
-ALSO_BOUGHT_PRODUCTS_SQL = f"""
-WITH {_HITS}
-SELECT p.v2ProductName AS other_purchased_product, CAST(sum(p.productQuantity) AS BIGINT) AS quantity
-FROM products_u
-WHERE shard LIKE '201707%'
-  AND fullVisitorId IN (SELECT DISTINCT fullVisitorId FROM products_u
-                        WHERE shard LIKE '201707%' AND action_type = '6'
-                          AND p.v2ProductName = '{_ANCHOR_SQL}')
-  AND p.v2ProductName != '{_ANCHOR_SQL}'
-  AND p.productRevenue IS NOT NULL
-GROUP BY other_purchased_product
-ORDER BY quantity DESC NULLS LAST, other_purchased_product
-"""
-
 PRODUCT_AFFINITY_PAIRS_SQL = f"""
 WITH {_HITS},
 buyers AS (

@@ -7,25 +7,26 @@ would delete the input halfway through the job; ``write_table`` refuses it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def _norm(path: str) -> str:
-    path = path.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            path = path[len(prefix):]
-            break
-    return "/" + path.lstrip("/") if not path.startswith(("hdfs:", "s3", "gs:", "abfs")) else path
+def _qualified(spark: SparkSession, path: str, encoded: bool = False) -> str:
+    """The full address of ``path``: with scheme, from the root, without ``..``; ``encoded`` paths are URIs."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path) if encoded else path)
+    p = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p)
+    return jvm.org.apache.hadoop.fs.Path(p.toUri().normalize()).toString().rstrip("/")
 
 
 def refuse_overlap(df: DataFrame, target: str) -> None:
-    """Raise if ``target`` contains, or lies inside, any file ``df`` reads."""
-    t = _norm(target)
-    for f in df.inputFiles():
-        src = _norm(f)
-        if src == t or src.startswith(t + "/") or t.startswith(src + "/"):
-            raise ValueError(f"target {target} overlaps input {f}")
+    """Raise if ``target`` contains, or lies inside, any folder or file ``df`` reads."""
+    t = _qualified(df.sparkSession, target)
+    files = df.inputFiles()
+    # Only folders need the file system; a target that is itself an input file is compared by name.
+    for folder, example in {f.rpartition("/")[0]: f for f in files}.items():
+        src, file = (_qualified(df.sparkSession, x, encoded=True) for x in (folder, example))
+        if f"{src}/".startswith(f"{t}/") or f"{t}/".startswith(f"{src}/") or t == file:
+            raise ValueError(f"target {target} overlaps input {example}")
 
 
 def write_table(df: DataFrame, target: str, partition_by: list[str] | None = None,

@@ -40,6 +40,13 @@ def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(ids)
 
 
+def refuse_late(spark: SparkSession, table_dir: str, batch_id: str) -> None:
+    """Raise if a newer batch is committed: readers take the newest snapshot, so a late one would be lost."""
+    newer = [b for b in committed_batches(spark, table_dir) if b > batch_id]
+    if newer:
+        raise ValueError(f"batch {batch_id} comes after batch {newer[-1]}; give it an id that sorts behind it")
+
+
 def snapshot_path(table_dir: str, batch_id: str) -> str:
     return f"{table_dir}/{PREFIX}{batch_id}"
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clientele.functions import percentage, scale_micros
 from clientele.operators.funnel import ADD_TO_CART, PURCHASE, VIEW
 from clientele.operators.traffic import PAGEVIEWS, REVENUE, TRANSACTIONS, session_month
+from clientele.sources import snapshots
 from clientele.sources.schemas import SESSION_FUNNEL, SESSIONS
 
 # Sessions reach their shard at most this many days after their own day.
@@ -47,12 +48,17 @@ def _run(writer, checkpoint_dir: str) -> None:
 
 
 def _overwrite_with(result_dir: str, finish):
-    """A foreachBatch sink that replaces ``result_dir`` with the batch's complete result."""
+    """A foreachBatch sink that adds the batch's complete result to ``result_dir`` as its newest version."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(result_dir)
+        finish(batch).write.mode("overwrite").parquet(snapshots.snapshot_path(result_dir, f"{batch_id:012d}"))
     return write
 
 
+def current_result(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The newest complete result; a version that is still being written is never seen."""
+    return spark.read.parquet(snapshots.latest_before(spark, result_dir))
+
+
 def run_monthly_traffic(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
                         result_dir: str, files_per_batch: int | None = None) -> None:
     """Keep monthly visits, pageviews, transactions and revenue current.
@@ -158,10 +164,9 @@ def close_daily_traffic(spark: SparkSession, control_dir: str, last_shard: str)
 
 def run_dedup_sessions(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
                        output_dir: str, files_per_batch: int | None = None) -> None:
-    """Pass each session row once, dropping copies re-delivered within two shards.
+    """Pass each session row once, dropping copies that equal it in every column.
 
-    Rows are compared on every column but ``shard`` (the delivery day),
-    nested values included. A row's key is remembered until the shard
+    Nested values and ``shard`` (the delivery day) are compared too. A row's key is remembered until the shard
     watermark has moved two days past the shard it first came in, so the
     state stays bounded by a few days of distinct rows. Passed rows are
     appended to ``output_dir`` partitioned by shard; state and sink commits
@@ -169,10 +174,9 @@ def run_dedup_sessions(spark: SparkSession, landing_dir: str, checkpoint_dir: st
     second one.
     """
     sessions = read_shards(spark, landing_dir, files_per_batch)
-    columns = [c for c in sessions.columns if c != "shard"]
     passed = (sessions.withColumn("shard_time", F.to_timestamp("shard", "yyyyMMdd"))
               .withWatermark("shard_time", f"{LATENESS_DAYS} days")
-              .dropDuplicatesWithinWatermark(columns)
+              .dropDuplicatesWithinWatermark(sessions.columns)
               .drop("shard_time"))
     _run(passed.writeStream.outputMode("append").format("parquet")
          .partitionBy("shard").option("path", output_dir), checkpoint_dir)

@@ -90,3 +90,12 @@ def test_page_rank_matches_linear_solve(spark, request, data):
     assert set(got) == set(expected)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     assert max(abs(got[k] - expected[k]) for k in got) < 1e-9
+
+
+def test_long_path_with_falling_names_settles(spark):
+    from clientele.operators.graphs import smallest_reachable
+
+    # the smallest name is at one end; the others fall towards the far end
+    names = [0, *range(1000, 0, -1)]
+    links = spark.createDataFrame(list(zip(names, names[1:])), "a long, b long")
+    assert {(r.node, r.label) for r in smallest_reachable(links).collect()} == {(n, 0) for n in names}

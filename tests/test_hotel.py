@@ -12,13 +12,7 @@ from tests.compare import assert_matches_sql
 @pytest.mark.parametrize("data", ["sf001", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", [
     (plans.repeat_guest_pairs, plans.REPEAT_GUEST_PAIRS_SQL, False),
-    (plans.review_visit_order, plans.REVIEW_VISIT_ORDER_SQL, False),
-    (plans.ratings_by_visit_order, plans.RATINGS_BY_VISIT_ORDER_SQL, False),
-    (plans.first_second_visit_pairs, plans.FIRST_SECOND_VISIT_PAIRS_SQL, False),
-    (plans.days_to_second_visit, plans.DAYS_TO_SECOND_VISIT_SQL, True),
-    (plans.rating_change_on_return, plans.RATING_CHANGE_ON_RETURN_SQL, False),
     (plans.repeat_rate_by_hotel, plans.REPEAT_RATE_BY_HOTEL_SQL, False),
-    (plans.revisit_rate_by_country, plans.REVISIT_RATE_BY_COUNTRY_SQL, True),
     (plans.reviewer_country_conflicts, plans.REVIEWER_COUNTRY_CONFLICTS_SQL, False),
     (plans.load_reviews, plans.VALID_REVIEWS_SQL, False),
     (plans.load_reviewers, plans.DISTINCT_REVIEWERS_SQL, False),

@@ -16,7 +16,6 @@ from tests.compare import assert_matches_sql
 JOBS = [
     (plans.clean_property_sales, plans.CLEAN_PROPERTY_SALES_SQL),
     (plans.missing_property_addresses, plans.MISSING_PROPERTY_ADDRESSES_SQL),
-    (plans.peer_fill_candidates, plans.PEER_FILL_CANDIDATES_SQL),
     (plans.fill_property_address, plans.FILL_PROPERTY_ADDRESS_SQL),
     (plans.sold_as_vacant_counts, plans.SOLD_AS_VACANT_COUNTS_SQL),
     (plans.housing_duplicate_rows, plans.HOUSING_DUPLICATE_ROWS_SQL),

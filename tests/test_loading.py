@@ -75,3 +75,44 @@ def test_busy_partition_is_written_by_several_tasks(spark):
     small = [len(v) for d, v in files.items() if d != "shard=201701"]
     assert len(small) == 7 and sum(n == 1 for n in small) >= 4
     assert spark.read.parquet(target).count() == 400_000
+
+
+def test_rejects_of_every_delivery_are_kept(spark, sf0001):
+    sessions = web._sessions(spark, sf0001)
+    run = new_run_dir(spark, "second_delivery_test")
+    target, quarantine = f"{run}/sessions", f"{run}/rejected"
+    first = sessions.where(F.col("shard") < "20170101")
+    # The second delivery has visits whose day is broken on purpose.
+    later = sessions.where(F.col("shard") >= "20170601")
+    broken = later.withColumn("date", F.when(F.pmod(F.col("visitId"), F.lit(5)) == 0, "20170231").otherwise(F.col("date")))
+    n_bad = broken.where("date = '20170231'").count()
+    loading.load_session_shards(spark, first, target, quarantine)
+    for _ in range(2):  # a rerun adds nothing
+        report = loading.load_session_shards(spark, broken, target, quarantine)
+    assert n_bad > 0 and report.agg(F.sum("rejected")).first()[0] == n_bad
+    assert spark.read.parquet(quarantine).count() == n_bad
+    assert spark.read.schema(SESSIONS).parquet(target).count() == first.count() + broken.count() - n_bad
+
+
+def test_late_batches_are_refused(spark):
+    run = new_run_dir(spark, "late_batch_test")
+    rows = spark.createDataFrame([("a", 1)], "k string, v int")
+    loading.upsert_batch(spark, run, "202003", rows, ["k"])
+    with pytest.raises(ValueError, match="202002"):
+        loading.upsert_batch(spark, run, "202002", rows, ["k"])
+    loading.upsert_batch(spark, run, "202003", rows, ["k"])
+
+
+def test_overlapping_targets_are_refused(spark, tmp_path, monkeypatch):
+    from clientele.sources import overwrite_partitions, write_table
+
+    source = tmp_path / "in put" / "t"
+    spark.range(5).selectExpr("id", "'x' AS shard").write.parquet(str(source))
+    df = spark.read.parquet(str(source))
+    file = next(source.glob("*.parquet"))
+    for target in (str(source), f"file:{source}", str(source.parent), f"{source}/sub", f"{tmp_path}/other/../in put/t", str(file)):
+        for write in (lambda t: write_table(df, t, mode="overwrite"), lambda t: overwrite_partitions(df, t)):
+            with pytest.raises(ValueError, match="overlaps"):
+                write(target)
+    write_table(df, str(tmp_path / "in put" / "t2"))
+    assert df.count() == 5

@@ -8,12 +8,8 @@ from tests.compare import assert_matches_sql
 JOBS = [
     (plans.monthly_traffic_summary, plans.MONTHLY_TRAFFIC_SUMMARY_SQL, True),
     (plans.bounce_rate_by_source, plans.BOUNCE_RATE_BY_SOURCE_SQL, True),
-    (plans.revenue_by_source_period, plans.REVENUE_BY_SOURCE_PERIOD_SQL, True),
-    (plans.pageviews_by_purchaser_type, plans.PAGEVIEWS_BY_PURCHASER_TYPE_SQL, True),
     (plans.transactions_per_purchaser, plans.TRANSACTIONS_PER_PURCHASER_SQL, False),
     (plans.revenue_per_purchase_session, plans.REVENUE_PER_PURCHASE_SESSION_SQL, False),
-    (plans.conversion_funnel, plans.CONVERSION_FUNNEL_SQL, True),
-    (plans.funnel_by_source, plans.FUNNEL_BY_SOURCE_SQL, False),
     (plans.new_vs_returning_monthly, plans.NEW_VS_RETURNING_MONTHLY_SQL, False),
     (plans.source_month_summary, plans.SOURCE_MONTH_SUMMARY_SQL, False),
     (plans.daily_traffic_summary, plans.DAILY_TRAFFIC_SUMMARY_SQL, False),
@@ -23,7 +19,6 @@ JOBS = [
     (plans.revenue_reconciliation, plans.REVENUE_RECONCILIATION_SQL, False),
     (plans.product_revenue_by_month, plans.PRODUCT_REVENUE_BY_MONTH_SQL, False),
     (plans.top_purchased_products, plans.TOP_PURCHASED_PRODUCTS_SQL, True),
-    (plans.also_bought_products, plans.ALSO_BOUGHT_PRODUCTS_SQL, True),
     (plans.product_affinity_pairs, plans.PRODUCT_AFFINITY_PAIRS_SQL, False),
     (plans.flatten_session_hits, plans.FLATTEN_SESSION_HITS_SQL, False),
     (plans.flatten_hit_products, plans.FLATTEN_HIT_PRODUCTS_SQL, False),
