@@ -19,6 +19,7 @@ SHORTEST, LONGEST = 3, 5
 BUCKETS = 1 << 16
 STEPS = 300
 DECAY = 0.02
+BLOCKED_SHARE = 0.25
 
 # Addresses invented for training: kinds of sites to block, and kinds to allow.
 BLOCKED_URLS = """
@@ -86,9 +87,12 @@ def train_url_model(blocked: Sequence[str] = BLOCKED_URLS, allowed: Sequence[str
     hosts = [u.partition("/")[0].removesuffix(".example") for u in urls]
     row, bucket, value = _features(hosts, ["/" + u.partition("/")[2] for u in urls])
     truth = np.arange(len(urls)) < len(blocked)
+    # Most addresses are harmless, however many of each kind the table lists.
+    share = np.where(truth, BLOCKED_SHARE / max(1, len(blocked)), (1 - BLOCKED_SHARE) / max(1, len(allowed))) * len(urls)
     weights, bias = np.zeros(BUCKETS), 0.0
     for _ in range(STEPS):
         error = 1 / (1 + np.exp(-np.bincount(row, weights[bucket] * value, len(urls)) - bias)) - truth
+        error = error * share
         weights -= 4 * (np.bincount(bucket, error[row] * value, BUCKETS) / len(urls) + DECAY / len(urls) * weights)
         bias -= error.mean()
     return np.append(weights, bias)
