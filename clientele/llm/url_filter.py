@@ -17,8 +17,8 @@ from clientele.llm.words import ngrams
 
 SHORTEST, LONGEST = 3, 5
 BUCKETS = 1 << 16
-STEPS = 300
-DECAY = 0.02
+STEPS = 1500
+DECAY = 0.002
 BLOCKED_SHARE = 0.25
 
 # Addresses invented for training: kinds of sites to block, and kinds to allow.
