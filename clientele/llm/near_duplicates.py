@@ -7,9 +7,10 @@ count estimates the similarity of two texts closely when it is high, and so
 decides which candidates are compared on their full sets.
 
 No pair of texts is written out. Each text goes to the most central member of
-each of its bands' buckets, and a task links the texts around one centre. A
-large neighbourhood is dealt over many tasks, so that every two of its parts
-meet in one of them.
+each of each of its bands' buckets, and a task links the texts around one centre. A
+large neighbourhood is dealt over many tasks, each of which has the centre too.
+What is linked to the centre is linked to each other; only the few texts that
+are not meet the other tasks' texts in a second pass.
 """
 
 from __future__ import annotations
@@ -135,18 +136,19 @@ def neighbourhoods(signed: DataFrame) -> DataFrame:
     return shared.join(centres, "band").select("centre", "set_key").distinct()
 
 
-def _links(keys: list[int], sets: list[np.ndarray], sketches: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+def _links(keys: list[int], sets: list[np.ndarray], sketches: np.ndarray, similarity: float,
+           group: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect all texts which a chain of similar pairs connects.
 
-    Only pairs that no earlier link has connected are compared: first by
-    odd sketch, then on the full sets.
+    ``group`` tells which texts are connected already, and is kept up to
+    date. Only pairs of different groups are compared: first by odd sketch,
+    then on the full sets.
     """
-    n = len(keys)
     sizes = np.array([len(s) for s in sets])
     shingles, ids = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(sizes)])
     marked = np.zeros(len(shingles), dtype=bool)
-    group, found = np.arange(n), []
+    found = []
     # a sketch differs in this many bits when the similarity is below the estimate's lower bound
     samples = len(FACTORS)
     most = SKETCH_BITS / 2 * (1 - np.exp(-4 * samples * (1 - similarity + SKETCH_MARGIN) / SKETCH_BITS))
@@ -172,24 +174,24 @@ def _links(keys: list[int], sets: list[np.ndarray], sketches: np.ndarray, simila
     return found
 
 
+def _parts() -> Column:
+    """Over how many tasks a group of texts is dealt."""
+    return F.greatest(F.ceil(F.count("*") / PART_TEXTS), F.ceil(F.sum("n_shingles") / PART_SHINGLES)).cast("int")
+
+
 def similar_links(docs: DataFrame, signed: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
     """(a, b): pairs of set keys that connect every group of similar sets, each confirmed on the full sets."""
     near = neighbourhoods(signed).checkpoint()
     # one text stands for all copies of its set
     chosen = (signed.join(near.select("set_key").distinct(), "set_key")
-              .groupBy("set_key").agg(F.min(F.struct("row_key", "n_shingles", "sketch")).alias("one"))
+              .groupBy("set_key").agg(F.min(F.struct("row_key", "sketch")).alias("one"))
               .select("set_key", "one.*"))
     chosen = (chosen.join(docs.select(row_key().alias("row_key"), "text"), "row_key")
-              .select("set_key", "n_shingles", "sketch", "text"))
-    parts = (near.join(signed.groupBy("set_key").agg(F.first("n_shingles").alias("n_shingles")), "set_key")
-             .groupBy("centre").agg(F.greatest(F.ceil(F.count("*") / PART_TEXTS),
-                                               F.ceil(F.sum("n_shingles") / PART_SHINGLES)).cast("int").alias("parts")))
-    part = F.pmod(F.xxhash64("set_key"), "parts").cast("int")
-    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), part))
-    dealt = (near.join(parts, "centre").select("centre", "set_key", part.alias("part"), F.explode(others).alias("other"))
-             .select("centre", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"), "set_key")
-             .join(chosen, "set_key"))
+              .select("set_key", "sketch", "text"))
+    sized = near.join(signed.groupBy("set_key").agg(F.first("n_shingles").alias("n_shingles")), "set_key")
+    members = (sized.join(sized.groupBy("centre").agg(_parts().alias("parts")), "centre")
+               .withColumn("part", F.pmod(F.xxhash64("set_key"), "parts").cast("int")))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
 
     def link(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -198,11 +200,31 @@ def similar_links(docs: DataFrame, signed: DataFrame, shingle_words: int, simila
         table = table.take(pa.array(kept))
         sets = [s for chunk in table["text"].chunks for s in shingle_sets(chunk, shingle_words)]
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(len(keys), -1)
-        links = _links(keys.tolist(), sets, sketches, similarity)
-        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()),
+        group = np.where(table["joined"].to_numpy(), -1, np.arange(len(keys)))
+        links = _links(keys.tolist(), sets, sketches, similarity, group)
+        centre, parts = table["centre"][0].as_py(), table["parts"][0].as_py()
+        if parts > 1 and table["other"][0].as_py() < 0:
+            links += [(key, None) for key in keys[group != group[np.searchsorted(keys, centre)]].tolist()]
+        return pa.table({"centre": pa.array([centre] * len(links), pa.int64()), "a": pa.array([x for x, _ in links], pa.int64()),
                          "b": pa.array([y for _, y in links], pa.int64())})
 
-    return dealt.groupBy("centre", "first", "second").applyInArrow(link, "a long, b long")
+    def linked(dealt: DataFrame) -> DataFrame:
+        """Links within each (centre, part, other); in the first pass also the texts apart from the centre, with a null."""
+        return (dealt.join(chosen, "set_key").groupBy("centre", "part", "other")
+                .applyInArrow(link, "centre long, a long, b long").checkpoint())
+
+    centres = members.where("parts > 1 AND centre = set_key").select("centre", "parts", every_part, "set_key")
+    first = linked(members.select("centre", "parts", "part", "set_key").union(centres)
+                   .withColumns({"other": F.lit(-1), "joined": F.lit(False)}))
+    apart = members.join(first.where("b IS NULL").select("centre", F.col("a").alias("set_key")), ["centre", "set_key"], "left_semi")
+    apart = (apart.join(apart.groupBy("centre").agg(_parts().alias("others")), "centre")
+             .withColumn("other", F.pmod(F.xxhash64("set_key"), "others").cast("int")))
+    rest = members.join(apart.select("centre", "others").distinct(), "centre").join(
+        apart.select("centre", "set_key", F.lit(False).alias("joined")), ["centre", "set_key"], "left")
+    second = linked(rest.select("centre", "parts", "part", "set_key", F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("other"),
+                                F.coalesce("joined", F.lit(True)).alias("joined"))
+                    .union(apart.select("centre", "parts", every_part, "set_key", "other", F.lit(False))))
+    return first.where("b IS NOT NULL").union(second).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
