@@ -27,7 +27,7 @@ VACANT_CODES = {"Y": "Yes", "N": "No"}
 
 def standardize_date(df: DataFrame, column: str) -> DataFrame:
     """Turn a timestamp column into a date, dropping the time of day."""
-    return df.withColumn(column, F.to_date(F.col(column)))
+    return update_column(df, column, F.to_date(F.col(column)))
 
 
 def missing_value_rows(df: DataFrame, column: str) -> DataFrame:
@@ -89,20 +89,20 @@ def update_column(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, value)
 
 
-def split_property_address(df: DataFrame, trim: bool = False) -> DataFrame:
-    """Add ``PropertySplitAddress`` and ``PropertySplitCity`` from "street, city"."""
+def split_property_address(df: DataFrame, trim: bool = False, split_on_period: bool = True) -> DataFrame:
+    """Add ``PropertySplitAddress`` and ``PropertySplitCity`` from "street, city" (see ``part_from_right``)."""
     return df.withColumns({
-        "PropertySplitAddress": part_from_right("PropertyAddress", 2, trim=trim),
-        "PropertySplitCity": part_from_right("PropertyAddress", 1, trim=trim),
+        "PropertySplitAddress": part_from_right("PropertyAddress", 2, trim=trim, split_on_period=split_on_period),
+        "PropertySplitCity": part_from_right("PropertyAddress", 1, trim=trim, split_on_period=split_on_period),
     })
 
 
-def split_owner_address(df: DataFrame, trim: bool = False) -> DataFrame:
+def split_owner_address(df: DataFrame, trim: bool = False, split_on_period: bool = True) -> DataFrame:
     """Add owner street, city and state from "street, city, state"."""
     return df.withColumns({
-        "OwnerSplitAddress": part_from_right("OwnerAddress", 3, trim=trim),
-        "OwnerSplitCity": part_from_right("OwnerAddress", 2, trim=trim),
-        "OwnerSplitState": part_from_right("OwnerAddress", 1, trim=trim),
+        "OwnerSplitAddress": part_from_right("OwnerAddress", 3, trim=trim, split_on_period=split_on_period),
+        "OwnerSplitCity": part_from_right("OwnerAddress", 2, trim=trim, split_on_period=split_on_period),
+        "OwnerSplitState": part_from_right("OwnerAddress", 1, trim=trim, split_on_period=split_on_period),
     })
 
 
@@ -175,16 +175,17 @@ def prepare_for_dedup(housing: DataFrame) -> DataFrame:
     return fill_from_peers(standardize_date(housing, "SaleDate"), "ParcelID", "PropertyAddress")
 
 
-def clean_property_sales(housing: DataFrame, trim: bool = False) -> DataFrame:
+def clean_property_sales(housing: DataFrame, trim: bool = False, split_on_period: bool = True) -> DataFrame:
     """Cast, fill, split, recode, deduplicate and drop, in that order.
 
     Returns the input columns without ``PropertyAddress``, ``OwnerAddress``
     and ``TaxDistrict``, followed by the five split address columns.
     Columns the steps do not name pass through unchanged.
+    ``split_on_period=False`` keeps a street like ``2 ST. JOHN RD`` whole.
     """
     df = prepare_for_dedup(housing)
-    df = split_property_address(df, trim=trim)
-    df = split_owner_address(df, trim=trim)
+    df = split_property_address(df, trim, split_on_period)
+    df = split_owner_address(df, trim, split_on_period)
     df = recode_values(df, "SoldAsVacant", VACANT_CODES)
     df = dedup_keep_first(df, SALE_KEY, "UniqueID")
     return drop_columns(df, DROPPED)

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.functions import parse_dotted_date
-from clientele.sources import overwrite_partitions, write_table
+from clientele.runtime import new_run_dir
+from clientele.sources import overwrite_partitions, write_partitioned, write_table
 from clientele.sources import snapshots
 from clientele.sources.schemas import SESSIONS
 
@@ -54,7 +55,8 @@ def load_session_shards(spark: SparkSession, sessions: DataFrame, target: str,
                         quarantine: str, shards_per_write: int = SHARDS_PER_WRITE) -> DataFrame:
     """Write valid session rows, unchanged, into ``target`` partitioned by shard.
 
-    Shards are written a group at a time with dynamic partition overwrite,
+    The input is read once and cut by shard. Shards are then written a group
+    at a time with dynamic partition overwrite,
     and each finished group is recorded under ``target/_progress``. A rerun
     after a stop skips recorded groups and rewrites the interrupted one,
     whose partial files are replaced rather than added to, so every shard
@@ -71,9 +73,13 @@ def load_session_shards(spark: SparkSession, sessions: DataFrame, target: str,
     # One name per calendar day: the list is bounded by the date range, not the rows.
     todo = sorted(r.shard for r in sessions.where(valid).select("shard").distinct().collect()
                   if r.shard not in done)
+    waiting = sessions.where(valid & F.col("shard").isin(todo))
+    if len(todo) > shards_per_write:
+        cut = write_partitioned(waiting, f"{new_run_dir(spark, 'session_shards')}/sessions", "shard")
+        waiting = spark.read.schema(sessions.schema).parquet(cut).select(*sessions.columns)
     for i in range(0, len(todo), shards_per_write):
         group = todo[i:i + shards_per_write]
-        rows = sessions.where(valid & F.col("shard").isin(group))
+        rows = waiting.where(F.col("shard").isin(group))
         overwrite_partitions(rows, target, "shard")
         (spark.createDataFrame([(s,) for s in group], "shard string").coalesce(1)
          .write.mode("overwrite").parquet(snapshots.snapshot_path(progress, group[0])))
@@ -113,12 +119,13 @@ def upsert_batch(spark: SparkSession, table_dir: str, batch_id: str, rows: DataF
                  key: list[str]) -> str:
     """Merge ``rows`` into the table by ``key``: new keys inserted, known keys replaced.
 
-    The table after this batch is written as its own snapshot. A batch
+    Only the batch's own rows are written, whatever the size of the table;
+    ``current_table`` takes each key's newest row. A batch
     already committed is left as it is, so rerunning one batch or all of
     them after a stop changes nothing. Within the batch, rows sharing a key
     collapse to one (the largest row, so the choice is deterministic).
     A batch whose id sorts before a committed one is refused. Returns the
-    snapshot path.
+    path of the batch.
     """
     target = snapshots.snapshot_path(table_dir, batch_id)
     if snapshots.is_committed(spark, target):
@@ -126,14 +133,9 @@ def upsert_batch(spark: SparkSession, table_dir: str, batch_id: str, rows: DataF
     snapshots.refuse_late(spark, table_dir, batch_id)
     others = [c for c in rows.columns if c not in key]
     updates = (rows.groupBy(*key).agg(F.max(F.struct(*others)).alias("_row"))
-               .select(*key, "_row.*").select(*rows.columns))
-    previous = snapshots.latest_before(spark, table_dir, batch_id)
-    if previous is None:
-        merged = updates
-    else:
-        current = spark.read.schema(rows.schema).parquet(previous)
-        merged = current.join(updates.select(*key), key, "left_anti").unionByName(updates)
-    merged.write.mode("overwrite").parquet(target)
+               .select(*key, "_row.*"))
+    (updates.select(F.lit(batch_id).alias("version"), F.struct(*key).alias("key"), F.struct(*rows.columns).alias("row"))
+     .write.mode("overwrite").parquet(target))
     return target
 
 
@@ -152,10 +154,12 @@ def merge_purchase_batch(spark: SparkSession, table_dir: str, quarantine_dir: st
 
 
 def current_table(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """The newest committed snapshot of a batch-merged table."""
-    path = snapshots.latest_before(spark, table_dir)
-    if path is None:
+    """A batch-merged table: of each key the row in the newest committed batch."""
+    batches = snapshots.committed_batches(spark, table_dir)
+    if not batches:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return (spark.read.parquet(*(snapshots.snapshot_path(table_dir, b) for b in batches))
+            .groupBy("key").agg(F.max_by("row", "version").alias("row"))
+            .select("row.*").to(spark.createDataFrame([], schema).schema))
 
 

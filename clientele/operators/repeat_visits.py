@@ -5,13 +5,14 @@ with two or more reviews; same-day reviews and double submissions count
 as separate stays. Stays of a pair are ordered by review date, ties broken
 by the smaller review id.
 
-First and second stays are found with two aggregations instead of a
-window, so a guest with an enormous number of reviews is reduced
-map-side and never has to fit one task.
+Stays are numbered over slices of a pair, so a guest with an enormous
+number of reviews never has to fit one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,14 +69,16 @@ def review_visit_order(reviews: DataFrame) -> DataFrame:
     return number_in_group(stays, PAIR, ["review_date", "review_id"], "visit_order")
 
 
-def ratings_by_visit_order(reviews: DataFrame) -> DataFrame:
-    """Mean of each rating over repeat guests' first stays and over their second stays."""
-    pairs = first_two_stays(reviews)
-    visits = pairs.select(F.explode(F.array(
-        F.struct(F.lit(1).alias("visit_order"), F.col("first").alias("stay")),
-        F.struct(F.lit(2).alias("visit_order"), F.col("second").alias("stay")))).alias("v"))
-    return (visits.groupBy(F.col("v.visit_order").alias("visit_order"))
-            .agg(*[F.avg(f"v.stay.{r}").alias(f"avg_{r}") for r in RATINGS]))
+def ratings_by_visit_order(reviews: DataFrame, metrics: Sequence[str] = tuple(RATINGS), max_visit: int = 2) -> DataFrame:
+    """Mean of each metric over repeat guests' first stays, their second stays, and so on up to ``max_visit``."""
+    numbered = number_in_group(_known_guests(reviews).select(*PAIR, "review_date", "review_id", *metrics),
+                               PAIR, ["review_date", "review_id"], "visit_order")
+    # a list holds one pair's first few stays, never all of them
+    stays = (numbered.where(F.col("visit_order") <= max(2, max_visit)).groupBy(*PAIR)
+             .agg(F.collect_list(F.struct("visit_order", *metrics)).alias("stays"))
+             .where(F.size("stays") >= 2).select(F.explode("stays").alias("stay")).select("stay.*"))
+    return (stays.where(F.col("visit_order") <= max_visit).groupBy(F.col("visit_order").cast("int").alias("visit_order"))
+            .agg(*[F.avg(m).alias(f"avg_{m}") for m in metrics]))
 
 
 def first_second_visit_pairs(reviews: DataFrame) -> DataFrame:

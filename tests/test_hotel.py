@@ -49,6 +49,9 @@ def test_small_repeat_visits(spark, small_reviews):
     got = {r.visit_order: r.avg_overall_rating
            for r in rv.ratings_by_visit_order(small_reviews).collect()}
     assert got == {1: 3.5, 2: 3.0}
+    first = rv.ratings_by_visit_order(small_reviews, ["rooms_rating", "overall_rating"], max_visit=1)
+    assert first.columns == ["visit_order", "avg_rooms_rating", "avg_overall_rating"]
+    assert [(r.visit_order, r.avg_overall_rating) for r in first.collect()] == [(1, 3.5)]
     assert [tuple(r) for r in rv.days_to_second_visit(small_reviews).collect()] == [
         (2, 0.0), (1, 10.0)]
 

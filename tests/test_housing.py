@@ -99,3 +99,17 @@ def test_approx_quantiles_within_rank_bound(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_periods_in_a_street_name(spark):
+    sales = spark.createDataFrame([("2 ST. JOHN RD, OLD TOWN", "2 ST. JOHN RD, OLD TOWN, TN")],
+                                  "PropertyAddress string, OwnerAddress string")
+    whole = cleaning.split_owner_address(cleaning.split_property_address(sales, True, False), True, False).first()
+    assert whole[2:] == ("2 ST. JOHN RD", "OLD TOWN", "2 ST. JOHN RD", "OLD TOWN", "TN")
+    assert cleaning.split_property_address(sales, trim=True).first().PropertySplitAddress == "JOHN RD"
+
+
+def test_added_column_is_null_until_updated(spark):
+    added = cleaning.add_column(spark.range(2), "note", "int")
+    assert [r.note for r in added.collect()] == [None, None]
+    assert [r.note for r in cleaning.update_column(added, "note", F.lit(3)).collect()] == [3, 3]
