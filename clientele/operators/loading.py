@@ -74,12 +74,11 @@ def load_session_shards(spark: SparkSession, sessions: DataFrame, target: str,
     todo = sorted(r.shard for r in sessions.where(valid).select("shard").distinct().collect()
                   if r.shard not in done)
     waiting = sessions.where(valid & F.col("shard").isin(todo))
-    if len(todo) > shards_per_write:
-        cut = write_partitioned(waiting, f"{new_run_dir(spark, 'session_shards')}/sessions", "shard")
-        waiting = spark.read.schema(sessions.schema).parquet(cut).select(*sessions.columns)
+    cut = write_partitioned(waiting, f"{new_run_dir(spark, 'session_shards')}/sessions", "shard") if todo else None
     for i in range(0, len(todo), shards_per_write):
         group = todo[i:i + shards_per_write]
-        rows = waiting.where(F.col("shard").isin(group))
+        rows = (spark.read.schema(sessions.schema).option("basePath", cut)
+                .parquet(*(f"{cut}/shard={s}" for s in group)).select(*sessions.columns))
         overwrite_partitions(rows, target, "shard")
         (spark.createDataFrame([(s,) for s in group], "shard string").coalesce(1)
          .write.mode("overwrite").parquet(snapshots.snapshot_path(progress, group[0])))
