@@ -32,7 +32,7 @@ PLAIN_WORDS[list(b"0123456789")] = PLAIN_WORDS[ord("0")]
 IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 
 FEATURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-            "lines array<struct<line:long,words:int,beside:long>>, body long")
+            "lines array<struct<line:long,words:int>>, body long")
 
 
 def _sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -88,17 +88,12 @@ def _features(texts: pa.Array) -> dict[str, pa.Array]:
         filled = [x for x in (text or "").split("\n") if x.strip(" \t\r\v\f")]
         repeated_lines.append(len(filled) - len(set(filled)))
     owner, line, sizes = _lines(texts, raw, offsets)
-    # The longest other line stands for the text around a line, so that copies of a text count as one document.
-    order = np.lexsort((line, sizes, owner))
-    last = np.flatnonzero(np.diff(np.concatenate([owner[order], [-1]]))) if len(order) else order
-    body, second = np.zeros((2, len(texts)), dtype=np.uint64)
-    body[owner[order[last]]] = line[order[last]]
-    last = last[(last > 0) & (owner[order[last - 1]] == owner[order[last]])]
-    second[owner[order[last]]] = line[order[last - 1]]
-    beside = np.where(line == body[owner], second[owner], body[owner])
     edges = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
-    items = pa.StructArray.from_arrays([pa.array(line.view(np.int64)), pa.array(sizes.astype(np.int32)),
-                                        pa.array(beside.view(np.int64))], ["line", "words", "beside"])
+    # All lines in their order stand for a text, so that its copies count as one document.
+    place = np.arange(len(line)) - edges[owner]
+    body = np.zeros(len(texts), dtype=np.uint64)
+    np.add.at(body, owner, mixed(line + place.astype(np.uint64)))
+    items = pa.StructArray.from_arrays([pa.array(line.view(np.int64)), pa.array(sizes.astype(np.int32))], ["line", "words"])
     return {
         "n_words": pa.array(np.diff(words.firsts)), "word_chars": pa.array(_sums(in_word, offsets)),
         "n_symbols": pa.array(_sums(IS_SYMBOL[raw], offsets)), "n_dup_lines": pa.array(repeated_lines, pa.int64()),
@@ -121,9 +116,9 @@ def judge_quality(docs: DataFrame, host: str = "source", least_documents: int =
     * ``base_failed``: under 10 words, or over 20% of them repeated;
     * ``boilerplate_words``: words in lines that at least
       ``least_documents`` documents of the host have, and at least
-      ``least_share`` of its documents. Documents in which
-      the longest other line is the same count as one, so copies don't make
-      a text boilerplate;
+      ``least_share`` of its documents. Documents that differ in nothing but
+      case, digits and white space count as one, so copies don't make a text
+      boilerplate; those that differ in a word count each;
     * ``kept``: not ``base_failed``, and without boilerplate lines at least
       10 words and 30% of all words are left.
 
@@ -140,9 +135,9 @@ def judge_quality(docs: DataFrame, host: str = "source", least_documents: int =
     counted = (docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text")
                .mapInArrow(count, f"doc_id long, host string, {FEATURES}")
                .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    lines = counted.select("row", "host", F.explode("lines").alias("item")).select("row", "host", "item.*")
+    lines = counted.select("row", "host", "body", F.explode("lines").alias("item")).select("row", "host", "body", "item.*")
     documents = counted.groupBy("host").agg(F.count_distinct("body").alias("documents"))
-    frequent = (lines.groupBy("host", "line").agg(F.count_distinct("beside").alias("found"))
+    frequent = (lines.groupBy("host", "line").agg(F.count_distinct("body").alias("found"))
                 .where(F.col("found") >= least_documents).join(documents, "host")
                 .where(F.col("found") >= least_share * F.col("documents")).select("host", "line"))
     removed = lines.join(frequent, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("boilerplate_words"))

@@ -43,3 +43,13 @@ def test_boilerplate_is_counted_by_host(spark):
     assert all(kept[i] for i in range(30)) and all(kept[300 + i] for i in range(40)) and kept[200]
     assert not any(kept[100 + i] for i in range(3))
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
+
+
+def test_lines_shared_together_are_each_counted(spark):
+    words = lambda name, n: " ".join(f"{name}{chr(97 + j // 26)}{chr(97 + j % 26)}" for j in range(n))
+    own = lambda i: words(chr(97 + i // 26) + chr(97 + i % 26), 15)
+    rows = [(i, f"{words('notice', 60)}\n{words('licence', 55)}\n{own(i)}", "a") for i in range(40)]
+    rows += [(100 + i, f"{words('copied', 60)}\n{words('text', 55)}\nSeen {i} times", "a") for i in range(40)]
+    found = {r.doc_id: r for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(found[i].boilerplate_words == 115 and not found[i].kept for i in range(40))
+    assert all(found[100 + i].boilerplate_words == 0 and found[100 + i].kept for i in range(40))
