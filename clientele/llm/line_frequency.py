@@ -20,6 +20,7 @@ from clientele.runtime import shared_dir
 
 LEAST_DOCUMENTS = 10
 LEAST_SHARE = 0.001
+FEW_WORDS = 4
 LEAST_WORDS = 10
 LEAST_LEFT = 0.3
 REPEAT_WINDOW = 5
@@ -115,7 +116,8 @@ def judge_quality(docs: DataFrame, host: str = "source", least_documents: int =
       that the text has twice or more);
     * ``base_failed``: under 10 words, or over 20% of them repeated;
     * ``boilerplate_words``: words in lines that at least
-      ``least_documents`` documents of the host have, and at least
+      ``least_documents`` documents of the host have. Lines of up to 4 words
+      repeat by chance on a large host, so these must also be in at least
       ``least_share`` of its documents. Documents that differ in nothing but
       case, digits and white space count as one, so copies don't make a text
       boilerplate; those that differ in a word count each;
@@ -137,9 +139,9 @@ def judge_quality(docs: DataFrame, host: str = "source", least_documents: int =
                .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     lines = counted.select("row", "host", "body", F.explode("lines").alias("item")).select("row", "host", "body", "item.*")
     documents = counted.groupBy("host").agg(F.count_distinct("body").alias("documents"))
-    frequent = (lines.groupBy("host", "line").agg(F.count_distinct("body").alias("found"))
+    frequent = (lines.groupBy("host", "line", "words").agg(F.count_distinct("body").alias("found"))
                 .where(F.col("found") >= least_documents).join(documents, "host")
-                .where(F.col("found") >= least_share * F.col("documents")).select("host", "line"))
+                .where((F.col("words") > FEW_WORDS) | (F.col("found") >= least_share * F.col("documents"))).select("host", "line"))
     removed = lines.join(frequent, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("boilerplate_words"))
     left = F.col("n_words") - F.col("boilerplate_words")
     return (counted.drop("lines", "body", "host").join(removed, "row", "left").drop("row")

@@ -53,3 +53,13 @@ def test_lines_shared_together_are_each_counted(spark):
     found = {r.doc_id: r for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert all(found[i].boilerplate_words == 115 and not found[i].kept for i in range(40))
     assert all(found[100 + i].boilerplate_words == 0 and found[100 + i].kept for i in range(40))
+
+
+def test_only_short_lines_need_a_share_of_a_large_host(spark):
+    words = lambda name, n: " ".join(f"{name}{chr(97 + j)}" for j in range(n))
+    name = lambda i: "".join(chr(97 + i // 26 ** k % 26) for k in range(3))
+    shared = lambda i: f"{words('passage', 20)}\nread more here\n" if i < 12 else ""
+    rows = [(i, f"{shared(i)}{words(name(i), 12)}", "a") for i in range(13000)]
+    found = {r.doc_id: r.boilerplate_words for r in judge_quality(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).where("doc_id < 20").collect()}
+    assert found == {i: 20 if i < 12 else 0 for i in range(20)}
