@@ -18,8 +18,10 @@ P_ENDERS = frozenset("""address article aside blockquote div dl fieldset figure
 section table ul""".split())
 LIMITS = frozenset("ul ol table dl body article section div main td th blockquote".split())
 
+# Of the skipped elements only an svg can close itself; a slash in the tag of the others means nothing.
 MARKUP = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|(?P<skip>{SKIPPED})\b[^>]*+(?:>.*?(?:</(?P=skip)\b[^>]*+>|\Z)|\Z)|[!?][^>]*+(?:>|\Z)"
+    r"<(?:!--.*?(?:-->|\Z)|svg\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    rf"|(?P<skip>{SKIPPED})\b[^>]*+(?:>.*?(?:</(?P=skip)\b[^>]*+>|\Z)|\Z)|[!?][^>]*+(?:>|\Z)"
     r"|(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<more>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z))",
     re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)

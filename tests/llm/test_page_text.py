@@ -16,6 +16,8 @@ from clientele.llm.page_text import extract_main_text, trained_labeller
     ("<p>one &eacute;&#233;&nbsp;\n two<!-- <p>no</p> --> three</p>", ["one éé two three"]),
     ("<ul><li>1<li>2<ul><li>3</ul></ul>4", ["1", "2", "3", "4"]),
     ("<p title='a > b'>t</p><div class=", ["t"]), ("<p>cut &am", ["cut &am"]), ("a < b <3", ["a < b <3"]),
+    ("<p>a<svg class='i'/>b</p><p>c<SVG title='x > y' /> d<svg><path d='M0'/></svg>e", ["ab", "c de"]),
+    ("<p>a<svg><svg/>no</svg>b<script src='x'/>no</script>c", ["abc"]), ("<p>a<svg title='/>'>no</svg>b", ["ab"]),
     ("<script>never closed <p>x", []), ("<p>" * 3000 + "deep" + "<div>" * 3000, ["deep"]),
 ])
 def test_blocks(page, texts):
