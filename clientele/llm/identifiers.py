@@ -159,9 +159,9 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``; others are ignored. Returns per
     row ``doc_id``, ``row_key`` (a hash of id and text), ``base`` (see
-    ``base_entities``) and ``spans``: those and the revealed identifiers that
-    touch none of them, ordered by ``start``, with ``end`` and ``kind``. A
-    null or empty text has none. Repeated rows have equal results.
+    ``base_entities``) and ``spans``: those, all hexadecimal keys of 32 digits
+    or more, and the revealed identifiers that touch no base entity, ordered
+    by ``start``, with ``end`` and ``kind``. A null or empty text has none. Repeated rows have equal results.
     """
     shared_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
@@ -180,11 +180,14 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     seen = (spans.withColumns({"before": F.expr(before), "after": F.expr(after)}).where(apart)
             .select("row", "start", "end", "rank", "kind", F.xxhash64("value").alias("value"),
                     _context(F.col("left"), F.col("right")).alias("context")).checkpoint())
-    revealed = (seen.where(F.col("rank") == len(BASE_KINDS)).join(reveal(seen), "context").groupBy("row")
+    revealed = (seen.where((F.col("rank") == len(BASE_KINDS)) & F.col("kind").isNull()).join(reveal(seen), "context").groupBy("row")
                 .agg(F.collect_list(F.struct("start", "rank", "end", F.col("found_kind").alias("kind"))).alias("revealed")))
-    plain = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
-    every = F.array_sort(F.concat(plain, F.coalesce("revealed", F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>"))))
-    return found.join(revealed, "row", "left").select("doc_id", "row_key", plain.alias("base"), every.alias("spans"))
+    plain = lambda spans: F.transform(spans, lambda s: F.struct(*(s[c].alias(c) for c in ("start", "rank", "end", "kind"))))
+    # A key is one wherever it stands; only other values need a context that reveals them.
+    known = found.select("doc_id", "row_key", "row", plain(F.col("base")).alias("base"),
+                         plain(F.filter("others", lambda s: s["kind"].isNotNull())).alias("keys"))
+    every = F.array_sort(F.concat("base", "keys", F.coalesce("revealed", F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>"))))
+    return known.join(revealed, "row", "left").select("doc_id", "row_key", "base", every.alias("spans"))
 
 
 def mask_identifiers(docs: DataFrame, mask: str = "[private]") -> DataFrame:

@@ -53,3 +53,13 @@ def test_contexts_reveal_unseen_identifiers(spark):
     masked = {r.doc_id: r.text for r in mask_identifiers(docs).collect()}
     assert masked[20] == 'so the token = "[private]" is old' and masked[21] == texts[21] and masked[22] is None
     assert find_identifiers(docs.limit(0)).collect() == []
+
+
+def test_a_single_key_needs_no_context(spark):
+    key, holed = "9f86d081884c7d659a2feaa0c55ad015", "ab4111111111111111cdef0123456789abcdef"  # the second has a card number inside
+    texts = [f"the only key {key} here", f"another one {holed} there", "a number 1234567-b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.spans] for r in find_identifiers(docs).collect()}
+    assert found == {0: [("key", key)], 1: [("key", holed), ("card", "4111111111111111")], 2: []}
+    assert {r.doc_id: r.text for r in mask_identifiers(docs).collect()} == {
+        0: "the only key [private] here", 1: "another one [private] there", 2: texts[2]}
