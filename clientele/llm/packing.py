@@ -201,40 +201,59 @@ def _evolver(room: int, turn: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return run
 
 
-def pack(pieces: DataFrame, room: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``: their place in sequences of at most ``room`` tokens.
-
-    ``pieces`` has a ``length`` from 1 to ``room``; all other columns pass.
-    Pieces are dealt at random into blocks of about 2,048, each packed on its
-    own, so that a sequence never mixes blocks; offsets are gapless. Full
-    pieces are sequences by themselves. An empty table stays empty.
-    """
-    shared_dir(pieces.sparkSession)
-    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    numbered = pieces.select(*columns).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    full = numbered.where(F.col("length") >= room).select(
-        *columns, (-F.col("_row") - 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    rest = numbered.where(F.col("length") < room)
-    n_blocks = max(1, -(-rest.count() // BLOCK_DOCUMENTS))
-    blocks = (rest.groupBy(F.pmod(F.xxhash64("_row"), F.lit(n_blocks)).alias("block"))
-              .agg(F.collect_list(F.struct(*columns)).alias("items")).checkpoint())
+def _pack_blocks(pieces: DataFrame, n_blocks: int, room: int, turn: int) -> DataFrame:
+    """``pieces`` with ``sequence_id``, ``offset`` and the tokens ``used`` in the sequence; no sequence mixes blocks."""
+    blocks = (pieces.groupBy(F.pmod(F.xxhash64("_row", F.lit(turn)), F.lit(n_blocks)).alias("block"))
+              .agg(F.collect_list(F.struct(*pieces.columns)).alias("items")).checkpoint())
     islands = blocks.select("block", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"),
                             F.col("items.length").cast("array<int>").alias("sizes"))
     kind = "block long, island int, sizes array<int>, migrants array<array<int>>"
     state = islands.withColumn("migrants", F.lit(None).cast("array<array<int>>"))
-    for turn in range(ROUNDS):
+    for round_ in range(ROUNDS):
         dealt = state.select("block", "island", "sizes", F.coalesce("migrants", F.array().cast("array<array<int>>")).alias("migrants"))
         best = (dealt.repartition(n_blocks * ISLANDS, "block", "island")
-                .mapInArrow(_evolver(room, turn), kind.replace("migrants array<array<int>>", "best array<int>")).checkpoint())
+                .mapInArrow(_evolver(room, round_), kind.replace("migrants array<array<int>>", "best array<int>")).checkpoint())
         moved = best.select("block", F.pmod(F.col("island") + 1, F.lit(ISLANDS)).alias("island"), F.col("best").alias("migrant"))
         state = best.join(moved, ["block", "island"]).select("block", "island", "sizes", F.array("best", "migrant").alias("migrants"))
     chosen = best.groupBy("block").agg(F.min_by("best", F.array_max("best")).alias("best"))
     placed = (blocks.join(chosen, "block")
               .select("block", F.explode(F.arrays_zip("items", "best")).alias("one"))
-              .select("one.items.*", (F.col("block") * (1 << 20) + F.col("one.best")).alias("sequence_id")))
+              .select("one.items.*", (F.lit(turn) * (1 << 50) + F.col("block") * (1 << 20) + F.col("one.best")).alias("sequence_id")))
     before = F.expr("sum(length) OVER (PARTITION BY sequence_id ORDER BY doc_id, piece, start "
                     "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
-    return placed.withColumn("offset", F.coalesce(before, F.lit(0))).unionByName(full)
+    return placed.withColumns({"offset": F.coalesce(before, F.lit(0)),
+                               "used": F.expr("sum(length) OVER (PARTITION BY sequence_id)")}).checkpoint()
+
+
+def pack(pieces: DataFrame, room: int = SEQUENCE_TOKENS) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset``: their place in sequences of at most ``room`` tokens.
+
+    ``pieces`` has a ``length`` from 1 to ``room``; all other columns pass.
+    Pieces are dealt at random into blocks of about 2,048, each packed on its
+    own. What lies in sequences that are not well filled is dealt and packed
+    again, until one block holds it all or a turn saves less than one
+    sequence a block. Offsets are gapless. Full pieces are sequences by
+    themselves. An empty table stays empty.
+    """
+    shared_dir(pieces.sparkSession)
+    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    numbered = pieces.select(*columns).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    done = numbered.where(F.col("length") >= room).select(
+        *columns, (-F.col("_row") - 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    loose, first = F.col("used") < WELL_FILLED * room, F.col("offset") == 0
+    waiting = numbered.where(F.col("length") < room)
+    n_pieces, n_waiting, turn = waiting.count(), None, 0
+    while True:
+        n_blocks = max(1, -(-n_pieces // BLOCK_DOCUMENTS))
+        packed = _pack_blocks(waiting.select(*columns, "_row"), n_blocks, room, turn)
+        n_packed, n_loose, n_pieces = packed.agg(F.count_if(first), F.count_if(first & loose), F.count_if(loose)).first()
+        saved = n_blocks if n_waiting is None else n_waiting - n_packed
+        if saved <= 0:
+            return done.unionByName(waiting.select(*done.columns))
+        if n_blocks == 1 or n_loose < 2 or saved < n_blocks:
+            return done.unionByName(packed.select(*done.columns))
+        done = done.unionByName(packed.where(~loose).select(*done.columns))
+        waiting, n_waiting, turn = packed.where(loose), n_loose, turn + 1
 
 
 def default_tokenizer() -> str:

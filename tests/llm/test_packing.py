@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from clientele.llm.packing import default_tokenizer, evolve, pack_documents
+from clientele.llm.packing import default_tokenizer, evolve, pack, pack_documents
 
 
 def test_pieces_and_places(spark):
@@ -55,6 +55,18 @@ def test_evolution_reaches_the_bound_that_best_fit_misses():
     assert max(loads.values()) <= 1000 and len(loads) <= 64
 
 
+def test_blocks_share_what_their_sequences_leave(spark):
+    chance = random.Random(4)
+    rows = [(i, 0, 0, chance.randint(1, 200)) for i in range(20000)]  # ten blocks
+    found = pack(spark.createDataFrame(rows, "doc_id long, piece int, start long, length long")).collect()
+    assert sorted((r.doc_id, r.length) for r in found) == [(r[0], r[3]) for r in rows]
+    ends = defaultdict(int)
+    for r in sorted(found, key=lambda r: r.offset):
+        assert r.offset == ends[r.sequence_id]
+        ends[r.sequence_id] += r.length
+    assert max(ends.values()) <= 2048 and len(ends) <= -(-sum(ends.values()) // 2048) + 1
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     assert os.path.exists(default_tokenizer())
