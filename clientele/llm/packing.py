@@ -49,19 +49,22 @@ def _byte_of_sign() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def load_encoding(vocabulary: str) -> tiktoken.Encoding:
-    """The byte-level BPE in a tokenizer's JSON text; special tokens in a text are ordinary text."""
+    """The byte-level BPE in a tokenizer's JSON text, with its special tokens."""
     model, signs = json.loads(vocabulary), _byte_of_sign()
-    # They are never looked for in a text, but without any of them the library searches at every character.
+    split = model["pre_tokenizer"] or {}
+    if split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True) or model.get("normalizer"):
+        raise ValueError("the tokenizer must split texts by the byte-level pattern alone")
     special = {t["content"]: t["id"] for t in model.get("added_tokens", []) if t["special"]}
     ranks = {bytes(signs[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding("documents", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, most_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Every document's tokens, closed by id 0, as pieces of at most ``most_tokens``: all are full but the last.
+    """Every document's tokens, closed by id 0, as pieces of at most ``most_tokens``: all are full but the first.
 
     ``tokenizer_path`` names a byte-level BPE in the JSON format of the
-    tokenizers library; only the driver reads it. Returns ``doc_id``,
+    tokenizers library; only the driver reads it. A special token of the file
+    that stands in a text gets its own id. Returns ``doc_id``,
     ``piece``, ``start``, ``length`` and ``ids_crc32`` (of the ids as
     little-endian 32-bit numbers).
     """
@@ -74,10 +77,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, most_tokens: int = SEQUEN
             for part in slices(batch):
                 rows = []
                 for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                    ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), END_OF_DOCUMENT).astype("<u4")
-                    for piece, start in enumerate(range(0, len(ids), most_tokens)):
-                        own = ids[start:start + most_tokens]
-                        rows.append((doc, piece, start, len(own), zlib.crc32(own.tobytes())))
+                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
+                    ends = range((len(ids) - 1) % most_tokens + 1, len(ids) + 1, most_tokens)
+                    for piece, end in enumerate(ends):
+                        own = ids[max(0, end - most_tokens):end]
+                        rows.append((doc, piece, end - len(own), len(own), zlib.crc32(own.tobytes())))
                 names = ["doc_id", "piece", "start", "length", "ids_crc32"]
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)

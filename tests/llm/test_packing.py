@@ -19,7 +19,6 @@ def test_pieces_and_places(spark):
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, offset int")
     found = pack_documents(docs).collect()
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in found:
         pieces[r.doc_id].append(r)
@@ -27,7 +26,8 @@ def test_pieces_and_places(spark):
     for i, text in enumerate(texts):
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], dtype="<u4")
         own = sorted(pieces[i], key=lambda r: r.piece)
-        assert [r.start for r in own] == list(range(0, len(ids), 2048))
+        first = len(ids) % 2048 or 2048  # only the first piece may be short
+        assert [r.start for r in own] == [0, *range(first, len(ids), 2048)]
         assert [r.ids_crc32 for r in own] == [zlib.crc32(ids[r.start:r.start + r.length].tobytes()) for r in own]
         assert sum(r.length for r in own) == len(ids)
     for places in sequences.values():
