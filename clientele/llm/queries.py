@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.llm.benchmark_passages import find_benchmark_passages
+from clientele.llm.fingerprints import fingerprint_groups
 from clientele.llm.identifiers import BASE_KINDS, find_identifiers
 from clientele.llm.line_frequency import judge_quality
 from clientele.llm.near_duplicates import near_duplicates
@@ -90,6 +91,11 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def fingerprint_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document, and the group of documents with close fingerprints."""
+    return fingerprint_groups(table(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts of every document and whether it is kept."""
     return judge_quality(table(spark, data_dir, "documents")).select(
