@@ -25,6 +25,7 @@ LATENESS_DAYS = 2
 # own late rows look later than the watermark.
 WATERMARK_SLACK_DAYS = 1
 END_MARKER_SCHEMA = "event_time TIMESTAMP"
+PASSED = "digest BINARY, shard STRING"
 
 
 def read_shards(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None,
@@ -41,7 +42,7 @@ def read_shards(spark: SparkSession, landing_dir: str, files_per_batch: int | No
     return reader.parquet(landing_dir)
 
 
-def _run(writer, checkpoint_dir: str) -> None:
+def run_available(writer, checkpoint_dir: str) -> None:
     query = (writer.option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -77,7 +78,7 @@ def run_monthly_traffic(spark: SparkSession, landing_dir: str, checkpoint_dir: s
     def finish(batch: DataFrame) -> DataFrame:
         return batch.select("month", "visits", "views", "transactions",
                             scale_micros("revenue_micros").alias("revenue"))
-    _run(totals.writeStream.outputMode("complete")
+    run_available(totals.writeStream.outputMode("complete")
          .foreachBatch(_overwrite_with(result_dir, finish)), checkpoint_dir)
 
 
@@ -98,7 +99,7 @@ def run_conversion_funnel(spark: SparkSession, landing_dir: str, checkpoint_dir:
         return (batch.where(F.col("num_product_view").isNotNull())
                 .withColumn("addtocart_rate", percentage("num_addtocart", "num_product_view"))
                 .withColumn("purchase_rate", percentage("num_purchase", "num_product_view")))
-    _run(counts.writeStream.outputMode("complete")
+    run_available(counts.writeStream.outputMode("complete")
          .foreachBatch(_overwrite_with(result_dir, finish)), checkpoint_dir)
 
 
@@ -142,7 +143,7 @@ def run_daily_traffic(spark: SparkSession, landing_dir: str, control_dir: str,
             .where(F.col("sessions").isNotNull())
             .select(F.to_date("event_time").alias("day"), "sessions", "pageviews",
                     "transactions", scale_micros("revenue_micros").alias("revenue")))
-    _run(days.writeStream.outputMode("append").format("parquet")
+    run_available(days.writeStream.outputMode("append").format("parquet")
          .option("path", output_dir), checkpoint_dir)
 
 
@@ -162,23 +163,58 @@ def close_daily_traffic(spark: SparkSession, control_dir: str, last_shard: str)
          .write.mode("append").parquet(control_dir))
 
 
-def run_dedup_sessions(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
-                       output_dir: str, files_per_batch: int | None = None) -> None:
-    """Pass each session row once, dropping copies that equal it in every column.
-
-    Nested values and ``shard`` (the delivery day) are compared too. A row's key is remembered until the shard
-    watermark has moved two days past the shard it first came in, so the
-    state stays bounded by a few days of distinct rows. Passed rows are
-    appended to ``output_dir`` partitioned by shard; state and sink commits
-    are checkpointed, so a restart neither drops a first copy nor passes a
-    second one.
+def _recent_passes(spark: SparkSession, output_dir: str, batch_id: str, first_day: datetime.date) -> DataFrame:
+    """``digest`` and the latest shard that passed, over earlier batches and shards from ``first_day`` on.
+
+    Batches come in shard order, so older ones are not even listed.
     """
-    sessions = read_shards(spark, landing_dir, files_per_batch)
-    passed = (sessions.withColumn("shard_time", F.to_timestamp("shard", "yyyyMMdd"))
-              .withWatermark("shard_time", f"{LATENESS_DAYS} days")
-              .dropDuplicatesWithinWatermark(sessions.columns)
-              .drop("shard_time"))
-    _run(passed.writeStream.outputMode("append").format("parquet")
-         .partitionBy("shard").option("path", output_dir), checkpoint_dir)
+    folders = []
+    for earlier in reversed([b for b in snapshots.committed_batches(spark, output_dir) if b < batch_id]):
+        shards = snapshots.partition_folders(spark, snapshots.snapshot_path(output_dir, earlier), "shard")
+        recent = [folder for shard, folder in shards.items() if shard >= first_day.strftime("%Y%m%d")]
+        if shards and not recent:
+            break
+        folders += recent
+    passed = (spark.read.schema(PASSED).option("basePath", output_dir).parquet(*folders) if folders
+              else spark.createDataFrame([], PASSED))
+    return passed.groupBy("digest").agg(F.max("shard").alias("last"))
 
 
+def run_dedup_sessions(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
+                       output_dir: str, files_per_batch: int | None = None) -> None:
+    """Pass each session row on, but drop copies that are delivered again within two days.
+
+    A copy equals, in every column but ``shard`` (the delivery day), a row that
+    passed in the same shard or up to two days before. Rows are compared by a
+    128-bit digest that is kept with them, so the output is also the job's
+    memory: a batch reads the digests of the last two days and nothing else.
+    Every micro-batch adds one version that counts once it is complete, and a
+    batch that is run again replaces its own, so a restart neither drops a first
+    copy nor passes a second one. Read the output with ``passed_sessions``.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        name, own = f"{batch_id:012d}", [c for c in batch.columns if c != "shard"]
+        first = batch.agg(F.min("shard")).first()[0]
+        if first is None:
+            return
+        earliest = datetime.datetime.strptime(first, "%Y%m%d").date() - datetime.timedelta(days=LATENESS_DAYS)
+        copies = (batch.groupBy(F.unhex(F.md5(F.to_json(F.struct(*own)))).alias("digest"))
+                  .agg(F.array_sort(F.collect_set("shard")).alias("shards"), F.any_value(F.struct(*own)).alias("row"))
+                  .join(_recent_passes(spark, output_dir, name, earliest), "digest", "left"))
+        days = lambda shard: F.unix_date(F.to_date(shard, "yyyyMMdd"))
+        start = F.struct(F.col("last"), F.array().cast("array<string>").alias("passing"))
+        passing = F.aggregate("shards", start, lambda seen, shard: F.when(
+            seen["last"].isNull() | (days(shard) - days(seen["last"]) > LATENESS_DAYS),
+            F.struct(shard.alias("last"), F.array_append(seen["passing"], shard).alias("passing"))).otherwise(seen))
+        passed = copies.select("digest", "row.*", F.explode(passing["passing"]).alias("shard"))
+        passed.hint("rebalance", "shard").write.mode("overwrite").partitionBy("shard").parquet(
+            snapshots.snapshot_path(output_dir, name))
+    run_available(read_shards(spark, landing_dir, files_per_batch).writeStream.foreachBatch(write), checkpoint_dir)
+
+
+def passed_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The session rows that ``run_dedup_sessions`` has passed so far."""
+    folders = [snapshots.snapshot_path(output_dir, b) for b in snapshots.committed_batches(spark, output_dir)]
+    if not folders:
+        return spark.createDataFrame([], SESSIONS)
+    return spark.read.schema(SESSIONS).option("basePath", output_dir).parquet(*folders)
