@@ -15,10 +15,10 @@ from clientele.functions.dates import (
     parse_dotted_date,
 )
 from clientele.functions.numbers import percentage, ratio, round_half_up_ratio, scale_micros
-from clientele.functions.text import part_from_right, replace_literal
+from clientele.functions.text import part_from_right, replace_literal, row_digest
 
 __all__ = [
     "diff_calendar_months", "diff_days", "format_month_year", "format_year_month",
     "format_year_week", "parse_compact_date", "parse_dotted_date", "percentage", "ratio",
-    "round_half_up_ratio", "scale_micros", "part_from_right", "replace_literal",
+    "round_half_up_ratio", "scale_micros", "part_from_right", "replace_literal", "row_digest",
 ]

@@ -1,4 +1,4 @@
-"""Address splitting for comma-separated address text."""
+"""Address parts, and digests that tell rows apart."""
 
 from __future__ import annotations
 
@@ -34,3 +34,13 @@ def part_from_right(c, n: int, *, trim: bool = False, split_on_period: bool = Tr
     if trim:
         part = F.trim(part)
     return F.when(F.size(parts) <= MAX_NAME_PARTS, F.nullif(part, F.lit("")))
+
+
+def row_digest(*columns: str) -> Column:
+    """A 128-bit digest (hexadecimal) of the named columns, nested values included.
+
+    Rows have equal digests when all values are equal, NULL to NULL. The
+    values are written out with their names first: Spark's own row hashes
+    skip NULLs, so they confuse rows that differ only in which field is NULL.
+    """
+    return F.md5(F.to_json(F.struct(*columns)))

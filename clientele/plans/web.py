@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clientele.operators import (
+    attribution,
     funnel,
     graphs,
     loading,
@@ -16,10 +17,12 @@ from clientele.operators import (
     session_tables,
     sketches,
     traffic,
+    warehouse,
 )
 from clientele.plans.common import compact_date_sql
 from clientele.runtime import new_run_dir
 from clientele.sources import read_table, write_partitioned
+from clientele.sources.publishing import check_keys, publish_tables
 from clientele.sources.schemas import (
     SESSION_FUNNEL,
     SESSION_PAGES,
@@ -74,6 +77,28 @@ FROM sessions WHERE shard LIKE '201707%' AND totals.transactions IS NOT NULL
 GROUP BY month
 """
 
+ATTRIBUTED_REVENUE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM sessions), o AS (
+  SELECT row_number() OVER () AS id, fullVisitorId AS v, visitStartTime AS t, {_MONTH} AS month,
+         totals.totalTransactionRevenue AS revenue
+  FROM d WHERE totals.transactions >= 1 AND totals.totalTransactionRevenue IS NOT NULL
+), touches AS (
+  SELECT DISTINCT id, month, revenue, visitStartTime AS moment, trafficSource.source AS source
+  FROM o JOIN d ON d.fullVisitorId = o.v AND d.visitStartTime BETWEEN o.t - 2592000 AND o.t
+), ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY id) AS n,
+         row_number() OVER (PARTITION BY id ORDER BY moment, source NULLS FIRST) AS first_rank,
+         row_number() OVER (PARTITION BY id ORDER BY source IS NOT DISTINCT FROM '(direct)', moment DESC,
+                                                     source DESC NULLS LAST) AS last_rank
+  FROM touches
+)
+SELECT 'first_touch' AS model, month, source, sum(revenue) / 1e6 AS revenue FROM ranked WHERE first_rank = 1 GROUP BY ALL
+UNION ALL
+SELECT 'last_non_direct', month, source, sum(revenue) / 1e6 FROM ranked WHERE last_rank = 1 GROUP BY ALL
+UNION ALL
+SELECT 'linear', month, source, sum(revenue / n) / 1e6 FROM ranked GROUP BY ALL
+"""
+
 # Hit and product rows of every session, unnested in plain SQL.
 _HITS = f"""
 hits_u AS (
@@ -386,3 +411,29 @@ def load_session_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "load_session_shards")
     return loading.load_session_shards(spark, _sessions(spark, data_dir), f"{run}/sessions",
                                        f"{run}/rejected")
+
+
+def attribute_revenue_to_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue credited to the traffic sources of the 30 days before each order, by three models."""
+    return attribution.attribute_revenue(read_table(spark, data_dir, "sessions"))
+
+
+def build_session_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write visits, hits, products in hits, visitors and products as linked tables; return where they are.
+
+    They are published together under ``target`` (by default a new folder) once
+    no key repeats and none points nowhere; see ``sources.publishing``. The
+    distinct visits are written once, and all tables read that copy.
+    """
+    run = new_run_dir(spark, "build_session_warehouse")
+    visits = warehouse.keyed_visits(read_table(spark, data_dir, "sessions"))
+    visits.write.parquet(f"{run}/distinct_visits")
+    visits = spark.read.schema(visits.schema).parquet(f"{run}/distinct_visits")
+    tables = {
+        "visits": visits.drop("hits"),
+        "hits": warehouse.hit_rows(visits),
+        "hit_products": warehouse.hit_product_rows(visits),
+        "visitors": lambda written: warehouse.visitor_rows(written["visits"]),
+        "products": lambda written: warehouse.product_names(written["hit_products"]),
+    }
+    return publish_tables(spark, target or f"{run}/warehouse", tables, lambda written: check_keys(written, warehouse.KEYS, warehouse.REFERENCES))

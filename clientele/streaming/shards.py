@@ -13,7 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.functions import percentage, scale_micros
+from clientele.functions import percentage, row_digest, scale_micros
 from clientele.operators.funnel import ADD_TO_CART, PURCHASE, VIEW
 from clientele.operators.traffic import PAGEVIEWS, REVENUE, TRANSACTIONS, session_month
 from clientele.sources import snapshots
@@ -198,7 +198,7 @@ def run_dedup_sessions(spark: SparkSession, landing_dir: str, checkpoint_dir: st
         if first is None:
             return
         earliest = datetime.datetime.strptime(first, "%Y%m%d").date() - datetime.timedelta(days=LATENESS_DAYS)
-        copies = (batch.groupBy(F.unhex(F.md5(F.to_json(F.struct(*own)))).alias("digest"))
+        copies = (batch.groupBy(F.unhex(row_digest(*own)).alias("digest"))
                   .agg(F.array_sort(F.collect_set("shard")).alias("shards"), F.any_value(F.struct(*own)).alias("row"))
                   .join(_recent_passes(spark, output_dir, name, earliest), "digest", "left"))
         days = lambda shard: F.unix_date(F.to_date(shard, "yyyyMMdd"))
