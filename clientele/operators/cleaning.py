@@ -111,6 +111,12 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     return df.groupBy(column).agg(F.count(column).alias("value_count"))
 
 
+def most_frequent(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per ``keys``, the non-NULL ``value`` that most rows have; ties go to the one that sorts first."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    return counts.groupBy(*keys).agg(F.min(F.struct(-F.col("_rows"), value))[value].alias(value))
+
+
 def recode_values(df: DataFrame, column: str, mapping: Mapping[str, str]) -> DataFrame:
     """Replace values found in ``mapping``; other values and NULL stay."""
     expr = None

@@ -9,7 +9,7 @@ in any line counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientele.functions import (
@@ -121,13 +121,9 @@ def typed_purchases(first_purchases: DataFrame, purchases: DataFrame) -> DataFra
         typed(distinct_raw(purchases), "purchase_date", False))
 
 
-def days_to_first_repurchase(first_purchases: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Per cohort month and first product line: buyers, returners, mean days to return.
-
-    Each distinct (user, first date, product line) is one first purchase.
-    Its gap is the whole days to the earliest later purchase of the same
-    user dated on or after the first date, in any line.
-    """
+def first_returns(first_purchases: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Each distinct (user, first date, product line) with ``next_date``: the user's earliest later
+    purchase dated on or after the first date, in any line, or NULL."""
     firsts = parsed_first_purchases(first_purchases).distinct()
     later = (purchases.select("user_id", parse_dotted_date("purchase_date").alias("purchase_date"))
              .where(F.col("purchase_date").isNotNull())
@@ -136,7 +132,17 @@ def days_to_first_repurchase(first_purchases: DataFrame, purchases: DataFrame) -
                 .where(F.col("purchase_date") >= F.col("first_date"))
                 .groupBy("user_id", "first_date", "product_line")
                 .agg(F.min("purchase_date").alias("next_date")))
-    gaps = (firsts.join(earliest, ["user_id", "first_date", "product_line"], "left")
+    return firsts.join(earliest, ["user_id", "first_date", "product_line"], "left")
+
+
+def days_to_first_repurchase(first_purchases: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per cohort month and first product line: buyers, returners, mean days to return.
+
+    Each distinct (user, first date, product line) is one first purchase.
+    Its gap is the whole days to the earliest later purchase of the same
+    user dated on or after the first date, in any line.
+    """
+    gaps = (first_returns(first_purchases, purchases)
             .withColumn("gap", diff_days("next_date", "first_date"))
             .withColumn("cohort_start", F.trunc("first_date", "month")))
     return (gaps.groupBy("cohort_start", "product_line")
@@ -148,6 +154,56 @@ def days_to_first_repurchase(first_purchases: DataFrame, purchases: DataFrame) -
                     "product_line", "first_buyers", "returners", "avg_days"))
 
 
+def repurchase_survival(first_purchases: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per product line and day after the first purchase, the share of customers who have not bought again.
+
+    This is the Kaplan-Meier estimate. A customer is a row of ``first_returns``
+    and is watched until the return, or else until the latest date in either
+    file; someone who joined a week before the end counts for one week only.
+    There is a row for each day on which a customer returns: ``at_risk`` have
+    been watched that long without a return before that day, ``returned`` come
+    back on it. Counts are summed per line and day first, so the running totals
+    go over days, not customers.
+    """
+    last = (purchases.select(parse_dotted_date("purchase_date").alias("day"))
+            .union(first_purchases.select(parse_dotted_date("first_purchase_date"))).agg(F.max("day")).first()[0])
+    watched = first_returns(first_purchases, purchases).withColumn(
+        "day", diff_days(F.coalesce("next_date", F.lit(last).cast("date")), "first_date"))
+    days = watched.groupBy("product_line", "day").agg(F.count("*").alias("customers"), F.count("next_date").alias("returned"))
+    longer = Window.partitionBy("product_line").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("product_line").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (days.withColumn("at_risk", F.sum("customers").over(longer)).where("returned > 0")
+            .withColumn("not_returned", F.product(1 - F.col("returned") / F.col("at_risk")).over(so_far))
+            .select("product_line", "day", "at_risk", "returned", "not_returned"))
+
+
+def customer_growth(first_purchases: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per calendar month, how many customers are active, new, retained, reactivated and lost.
+
+    A customer is active in a month with a purchase in either file. Months
+    without any purchase between the first and the last have a row of their
+    own. The active are new, retained (active in the month before too) or
+    reactivated; ``churned`` were active in the month before but are not now.
+    Rows come in time order.
+    """
+    month = lambda column: F.trunc(parse_dotted_date(column), "month").alias("start")
+    active = (first_purchases.select("user_id", month("first_purchase_date")).union(purchases.select("user_id", month("purchase_date")))
+              .where("start IS NOT NULL").distinct())
+    # A customer has at most one row a month here.
+    before = F.lag("start").over(Window.partitionBy("user_id").orderBy("start"))
+    gap = diff_calendar_months("start", before)
+    counts = active.withColumn("gap", gap).groupBy("start").agg(
+        F.count("*").alias("active"), F.count_if(F.col("gap").isNull()).alias("new_customers"),
+        F.count_if(F.col("gap") == 1).alias("retained"), F.count_if(F.col("gap") > 1).alias("reactivated"))
+    calendar = active.agg(F.min("start").alias("a"), F.max("start").alias("b")).select(
+        F.explode(F.expr("sequence(a, b, INTERVAL 1 MONTH)")).alias("start"))
+    names = ["active", "new_customers", "retained", "reactivated"]
+    filled = calendar.join(counts, "start", "left").select("start", *(F.coalesce(c, F.lit(0)).alias(c) for c in names))
+    previous = F.coalesce(F.lag("active").over(Window.orderBy("start")), F.lit(0))
+    return (filled.withColumn("churned", previous - F.col("retained")).orderBy("start")
+            .select(format_month_year("start").alias("month"), *names, "churned"))
+
+
 def venue_repurchase_rates(first_purchases: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per first-purchase venue: customers, and how many bought again anywhere and there.
 

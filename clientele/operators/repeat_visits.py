@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientele.functions import diff_days, ratio
+from clientele.operators.cleaning import dedup_keep_first, duplicate_rows, most_frequent
 from clientele.operators.ordering import number_in_group
 
 PAIR = ["hotel_id", "user_id"]
 RATINGS = ["overall_rating", "rooms_rating", "service_rating", "location_rating", "value_rating"]
 SUB_RATINGS = RATINGS[1:]
+# Reviews that are equal in these were submitted twice.
+SUBMISSION = [*PAIR, "review_date", *RATINGS]
 
 
 def _known_guests(reviews: DataFrame) -> DataFrame:
@@ -118,6 +121,64 @@ def repeat_rate_by_hotel(reviews: DataFrame) -> DataFrame:
             .withColumn("repeat_rate", ratio("repeaters", "guests")))
 
 
+def return_rate_by_rating(reviews: DataFrame, metrics: Sequence[str] = tuple(RATINGS), max_visit: int | None = None) -> DataFrame:
+    """Share of stays that the guest followed by another at the same hotel, by rating and number of the stay.
+
+    One row per metric, visit order and stored non-NULL rating, for guests with
+    a single stay too. ``max_visit`` leaves out higher visit orders. A pair's
+    last stay is found by one aggregate, so a guest with very many stays is
+    never gathered in one place.
+    """
+    stays = number_in_group(_known_guests(reviews).select(*PAIR, "review_date", "review_id", *metrics),
+                            PAIR, ["review_date", "review_id"], "visit_order")
+    last = (_known_guests(reviews).groupBy(*PAIR).agg(F.max(F.struct("review_date", "review_id"))["review_id"].alias("review_id"))
+            .select("review_id", F.lit(True).alias("is_last")))
+    if max_visit is not None:
+        stays = stays.where(F.col("visit_order") <= max_visit)
+    ratings = F.explode(F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).alias("rating")) for m in metrics)))
+    return (stays.join(last, "review_id", "left").select("visit_order", "is_last", ratings.alias("given"))
+            .where("given.rating IS NOT NULL").groupBy("given.metric", "visit_order", "given.rating")
+            .agg(F.count("*").alias("stays"), F.count_if(F.col("is_last").isNull()).alias("returned"))
+            .withColumn("return_rate", ratio("returned", "stays")))
+
+
+def void_impossible_ratings(reviews: DataFrame) -> DataFrame:
+    """Ratings outside 1 to 5 become NULL."""
+    return reviews.withColumns({c: F.when(F.col(c).between(1, 5), F.col(c)) for c in RATINGS})
+
+
+def double_submissions(reviews: DataFrame) -> DataFrame:
+    """Reviews that repeat an earlier one under a new id, with ``kept_id``, the smallest id of their kind.
+
+    They are equal in hotel, known user, date and all ratings, NULLs included.
+    """
+    return duplicate_rows(reviews.where("user_id IS NOT NULL"), SUBMISSION, "review_id")
+
+
+def guest_profiles(reviewers: DataFrame) -> DataFrame:
+    """One row per user: ``country`` and ``traveler_type``, each NULL unless all of the user's profiles agree.
+
+    Countries that differ only in case or outer spaces are one, written as most
+    profiles write it.
+    """
+    spelling = F.nullif(F.trim("country"), F.lit(""))
+    spelled = reviewers.select("user_id", "traveler_type", F.lower(spelling).alias("name"), spelling.alias("country"))
+    usual = most_frequent(spelled, ["name"], "country")
+    agreed = lambda column: F.when(F.min(column) == F.max(column), F.min(column)).alias(column)
+    return spelled.drop("country").join(usual, "name", "left").groupBy("user_id").agg(agreed("country"), agreed("traveler_type"))
+
+
+def clean_reviews(reviews: DataFrame, reviewers: DataFrame) -> DataFrame:
+    """Reviews with possible ratings only, without double submissions, and with the guest's country and traveler type.
+
+    Reviews without a user all stay. Cleaning the result again removes nothing.
+    """
+    rated = void_impossible_ratings(reviews)
+    known = dedup_keep_first(rated.where("user_id IS NOT NULL"), SUBMISSION, "review_id")
+    return (known.union(rated.where("user_id IS NULL")).join(guest_profiles(reviewers), "user_id", "left")
+            .select(*reviews.columns, "country", "traveler_type"))
+
+
 def hotel_rating_trend(reviews: DataFrame) -> DataFrame:
     """Per hotel and review year: reviews, mean overall rating, the same for
     returning guests, and the change of the mean from the year before.

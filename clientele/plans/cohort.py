@@ -136,6 +136,45 @@ SELECT venue_id, count(DISTINCT user_id) AS customers,
 FROM flags GROUP BY venue_id
 """
 
+REPURCHASE_SURVIVAL_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT user_id, {_FIRST_DATE} AS d, product_line FROM first_purchases WHERE {_FIRST_DATE} IS NOT NULL
+), p AS (SELECT user_id, {_PURCHASE_DATE} AS d FROM purchases),
+ending AS (SELECT max(d) AS last FROM (SELECT d FROM f UNION ALL SELECT d FROM p)),
+watched AS (
+  SELECT f.product_line, min(p.d) - f.d AS gap, coalesce(min(p.d), any_value(last)) - f.d AS day
+  FROM f CROSS JOIN ending LEFT JOIN p ON p.user_id = f.user_id AND p.d >= f.d GROUP BY f.user_id, f.d, f.product_line
+), days AS (
+  SELECT product_line, gap AS day, count(*) AS returned,
+         (SELECT count(*) FROM watched o WHERE o.product_line = w.product_line AND o.day >= w.gap) AS at_risk
+  FROM watched w WHERE gap IS NOT NULL GROUP BY product_line, gap
+)
+SELECT product_line, CAST(day AS INTEGER) AS day, at_risk, returned,
+       (SELECT product(1 - o.returned / o.at_risk) FROM days o WHERE o.product_line = d.product_line AND o.day <= d.day) AS not_returned
+FROM days d
+"""
+
+CUSTOMER_GROWTH_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT user_id, date_trunc('month', d)::DATE AS m
+  FROM (SELECT user_id, {_FIRST_DATE} AS d FROM first_purchases UNION ALL SELECT user_id, {_PURCHASE_DATE} FROM purchases)
+  WHERE d IS NOT NULL
+), months AS (
+  SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH))::DATE AS m FROM active
+), marked AS (
+  SELECT a.m, EXISTS (SELECT 1 FROM active b WHERE b.user_id = a.user_id AND b.m = a.m - INTERVAL 1 MONTH) AS stayed,
+         EXISTS (SELECT 1 FROM active b WHERE b.user_id = a.user_id AND b.m < a.m) AS known
+  FROM active a
+), lost AS (
+  SELECT (a.m + INTERVAL 1 MONTH)::DATE AS m, count(*) AS churned FROM active a
+  WHERE NOT EXISTS (SELECT 1 FROM active b WHERE b.user_id = a.user_id AND b.m = a.m + INTERVAL 1 MONTH) GROUP BY 1
+)
+SELECT strftime(months.m, '%m%Y') AS month, count(marked.m) AS active, count(*) FILTER (WHERE NOT known) AS new_customers,
+       count(*) FILTER (WHERE stayed) AS retained, count(*) FILTER (WHERE known AND NOT stayed) AS reactivated,
+       coalesce(any_value(churned), 0) AS churned
+FROM months LEFT JOIN marked USING (m) LEFT JOIN lost USING (m) GROUP BY months.m ORDER BY months.m
+"""
+
 
 def report_unparseable_dates(spark: SparkSession, job: str, first: DataFrame,
                              purchases: DataFrame) -> str:
@@ -193,3 +232,13 @@ def venue_repurchase_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per first-purchase venue, the share of its customers who bought again, and there."""
     first, later = load(spark, data_dir, "first_purchases", "purchases")
     return cohorts.venue_repurchase_rates(first, later)
+
+
+def repurchase_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers take to buy again, with recent customers counted only as long as they were watched."""
+    return cohorts.repurchase_survival(*load(spark, data_dir, "first_purchases", "purchases"))
+
+
+def customer_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, retained, reactivated and lost delivery customers of every month."""
+    return cohorts.customer_growth(*load(spark, data_dir, "first_purchases", "purchases"))

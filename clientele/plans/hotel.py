@@ -9,6 +9,7 @@ from clientele.operators import repeat_visits as rv
 from clientele.plans.common import load, log
 from clientele.runtime import new_run_dir
 from clientele.sources import write_table
+from clientele.sources.publishing import publish_tables, read_published
 
 REPEAT_GUEST_PAIRS_SQL = """
 SELECT hotel_id, user_id, count(*) AS stays, min(review_date) AS first_stay,
@@ -81,6 +82,41 @@ SELECT y.*, y.avg_overall - p.avg_overall AS change_from_prior_year
 FROM yearly y LEFT JOIN yearly p ON p.hotel_id = y.hotel_id AND p.year = y.year - 1
 """
 
+RETURN_RATE_BY_RATING_SQL = """
+WITH stays AS (
+  SELECT *, row_number() OVER w AS visit_order, lead(review_id) OVER w IS NOT NULL AS back
+  FROM reviews WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY hotel_id, user_id ORDER BY review_date, review_id)
+), given AS (
+  UNPIVOT (SELECT visit_order, back, overall_rating, rooms_rating, service_rating, location_rating, value_rating FROM stays)
+  ON overall_rating, rooms_rating, service_rating, location_rating, value_rating INTO NAME metric VALUE rating
+)
+SELECT metric, CAST(visit_order AS INTEGER) AS visit_order, rating, count(*) AS stays, count(*) FILTER (WHERE back) AS returned,
+       (count(*) FILTER (WHERE back))::DOUBLE / count(*) AS return_rate
+FROM given GROUP BY ALL
+"""
+
+CLEAN_HOTEL_REVIEWS_SQL = """
+WITH void AS (
+  SELECT * REPLACE (CASE WHEN overall_rating BETWEEN 1 AND 5 THEN overall_rating END AS overall_rating,
+                    CASE WHEN rooms_rating BETWEEN 1 AND 5 THEN rooms_rating END AS rooms_rating,
+                    CASE WHEN service_rating BETWEEN 1 AND 5 THEN service_rating END AS service_rating,
+                    CASE WHEN location_rating BETWEEN 1 AND 5 THEN location_rating END AS location_rating,
+                    CASE WHEN value_rating BETWEEN 1 AND 5 THEN value_rating END AS value_rating) FROM reviews
+), kept AS (
+  SELECT * FROM void QUALIFY user_id IS NULL OR review_id = min(review_id) OVER (
+    PARTITION BY hotel_id, user_id, review_date, overall_rating, rooms_rating, service_rating, location_rating, value_rating)
+), spellings AS (
+  SELECT lower(trim(country)) AS name, trim(country) AS country, count(*) AS n FROM reviewers WHERE trim(country) <> '' GROUP BY ALL
+), usual AS (
+  SELECT name, country FROM spellings QUALIFY row_number() OVER (PARTITION BY name ORDER BY n DESC, country) = 1
+), guests AS (
+  SELECT user_id, CASE WHEN count(DISTINCT u.country) = 1 THEN min(u.country) END AS country,
+         CASE WHEN count(DISTINCT traveler_type) = 1 THEN min(traveler_type) END AS traveler_type
+  FROM reviewers r LEFT JOIN usual u ON u.name = lower(trim(r.country)) GROUP BY user_id
+)
+SELECT kept.*, guests.country, guests.traveler_type FROM kept LEFT JOIN guests ON guests.user_id = kept.user_id
+"""
+
 
 def repeat_guest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guests who reviewed the same hotel more than once."""
@@ -174,3 +210,24 @@ def load_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = spark.read.parquet(table)
     write_table(rv.users_with_several_profiles(profiles), f"{run}/several_profiles")
     return profiles
+
+
+def return_rate_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether guests come back, by the ratings they gave and the number of the stay."""
+    (reviews,) = load(spark, data_dir, "reviews")
+    return rv.return_rate_by_rating(reviews)
+
+
+def clean_hotel_reviews(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the cleaned reviews, and apart from them the double submissions with the id of the review kept.
+
+    Both tables are published under ``target``, by default a new folder.
+    Returns the cleaned reviews as read back.
+    """
+    reviews, reviewers = load(spark, data_dir, "reviews", "reviewers")
+    target = target or new_run_dir(spark, "clean_hotel_reviews")
+    publish_tables(spark, target, {
+        "reviews": rv.clean_reviews(reviews, reviewers),
+        "removed_reviews": rv.double_submissions(rv.void_impossible_ratings(reviews))})
+    log.info("clean_hotel_reviews: cleaned and removed reviews published under %s", target)
+    return read_published(spark, target, "reviews")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.operators import cleaning
+from clientele.operators import cleaning, parcels
 from clientele.plans.common import load, log
 from clientele.runtime import new_run_dir
 from clientele.sources import write_table
+from clientele.sources.publishing import publish_tables, read_published
 
 # Cast and fill in plain SQL: a missing address takes the smallest address of
 # another sale of the same parcel.
@@ -95,6 +96,23 @@ SELECT parcel_id, sale_id, sale_date, sale_price, previous_sale_id, previous_sal
 FROM ordered WHERE previous_sale_id IS NOT NULL
 """
 
+PARCEL_REGISTER_SQL = """
+WITH spelled AS (
+  SELECT ParcelID, regexp_replace(trim(PropertyAddress), ' +', ' ', 'g') AS address, count(*) AS n
+  FROM housing WHERE PropertyAddress IS NOT NULL GROUP BY ALL
+), usual AS (
+  SELECT ParcelID, string_split(address, ',') AS parts
+  FROM spelled QUALIFY row_number() OVER (PARTITION BY ParcelID ORDER BY n DESC, address) = 1
+), sales AS (
+  SELECT DISTINCT ParcelID, SaleDate::DATE AS day, SalePrice, LegalReference FROM housing
+)
+SELECT s.ParcelID, nullif(trim(any_value(parts)[1]), '') AS street,
+       nullif(array_to_string(list_filter(list_transform(any_value(parts)[2:-2], lambda p: trim(p)), lambda p: p <> ''), ', '), '') AS unit,
+       CASE WHEN len(any_value(parts)) > 1 THEN nullif(trim(any_value(parts)[-1]), '') END AS city,
+       count(*) AS sales, max(day) AS last_sale_date, arg_max(SalePrice, (day, SalePrice)) AS last_price
+FROM sales s LEFT JOIN usual u ON u.ParcelID = s.ParcelID GROUP BY s.ParcelID
+"""
+
 
 def _housing(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "housing")[0]
@@ -163,3 +181,13 @@ def approx_sale_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return cleaning.approx_price_quantiles(_housing(spark, data_dir))
 
 
+def build_parcel_register(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write a register with one row per parcel under ``target``, by default a new folder, and return it as read back."""
+    target = target or new_run_dir(spark, "build_parcel_register")
+    publish_tables(spark, target, {"parcels": parcels.parcel_register(_housing(spark, data_dir))})
+    return read_published(spark, target, "parcels")
+
+
+def repeat_sales_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly price index from parcels that were sold more than once."""
+    return parcels.repeat_sales_index(cleaning.clean_property_sales(_housing(spark, data_dir)))
