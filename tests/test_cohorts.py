@@ -25,6 +25,8 @@ from tests.compare import assert_matches_sql
     (plans.purchase_integrity_report, plans.PURCHASE_INTEGRITY_SQL, False),
     (plans.load_purchase_files, plans.TYPED_PURCHASES_SQL, False),
     (plans.venue_repurchase_rates, plans.VENUE_REPURCHASE_RATES_SQL, False),
+    (plans.repurchase_survival_curve, plans.REPURCHASE_SURVIVAL_SQL, False),
+    (plans.customer_growth_accounting, plans.CUSTOMER_GROWTH_SQL, True),
 ])
 def test_job_matches_sql(spark, request, data, job, sql, ordered):
     data_dir = request.getfixturevalue(data)
@@ -69,3 +71,29 @@ def test_scalar_helpers(spark):
     counts = spark.createDataFrame([(1, 32), (57, 800), (1, 3), (2, 3), (1, 0)], "n long, d long")
     assert [r[0] for r in counts.select(round_half_up_ratio("n", "d")).collect()] == [
         0.0313, 0.0713, 0.3333, 0.6667, None]
+
+
+def _files(spark, firsts, later):
+    """Both purchase files from (user, date) and, for first purchases, a line."""
+    first = spark.createDataFrame([(u, "p", d, "v", line) for u, d, line in firsts],
+                                  "user_id string, purchase_id string, first_purchase_date string, venue_id string, product_line string")
+    return first, spark.createDataFrame([(u, "p", d, "v", "Retail") for u, d in later],
+                                        "user_id string, purchase_id string, purchase_date string, venue_id string, product_line string")
+
+
+def test_survival_with_ties_and_censoring(spark):
+    # a and b return after 2 days, c after 5; d is watched for 3 days, e for 9, and neither returns
+    firsts = [("a", "1.6.20", "X"), ("b", "2.6.20", "X"), ("c", "1.6.20", "X"), ("d", "7.6.20", "X"), ("e", "1.6.20", "X"),
+              ("f", "1.6.20", "Y"), ("g", "bad", "X"), ("e", "1.6.20", "X")]
+    later = [("a", "3.6.20"), ("a", "9.6.20"), ("b", "4.6.20"), ("c", "6.6.20"), ("c", "31.5.20"), ("f", "1.6.20"), ("z", "10.6.20")]
+    found = {tuple(r) for r in cohorts.repurchase_survival(*_files(spark, firsts, later)).collect()}
+    assert found == {("X", 2, 5, 2, 1 - 2 / 5), ("X", 5, 2, 1, (1 - 2 / 5) * (1 - 1 / 2)), ("Y", 0, 1, 1, 0.0)}
+
+
+def test_growth_over_empty_months(spark):
+    firsts = [("a", "5.11.20", "X"), ("b", "6.11.20", "X"), ("c", "1.3.21", "X")]
+    later = [("a", "1.12.20"), ("a", "2.12.20"), ("b", "9.3.21"), ("b", "40.1.21")]
+    found = [tuple(r) for r in cohorts.customer_growth(*_files(spark, firsts, later)).collect()]
+    assert found == [("112020", 2, 2, 0, 0, 0), ("122020", 1, 0, 1, 0, 1), ("012021", 0, 0, 0, 0, 1),
+                     ("022021", 0, 0, 0, 0, 0), ("032021", 2, 1, 0, 1, 0)]
+    assert cohorts.customer_growth(*_files(spark, [], [])).collect() == []

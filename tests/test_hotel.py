@@ -6,6 +6,7 @@ import pytest
 
 from clientele.operators import repeat_visits as rv
 from clientele.plans import hotel as plans
+from clientele.sources import read_table
 from tests.compare import assert_matches_sql
 
 
@@ -84,3 +85,33 @@ def test_first_two_stays_of_a_guest_with_many_reviews(spark):
     assert got == {7: (hot[0][1], hot[1][1]), 8: (5000, 5001)}
     order = {r.review_id: r.visit_order for r in rv.review_visit_order(reviews).collect()}
     assert [order[i] for _, i in hot] == list(range(1, 3001))
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", [(plans.return_rate_by_rating, plans.RETURN_RATE_BY_RATING_SQL),
+                                     (plans.clean_hotel_reviews, plans.CLEAN_HOTEL_REVIEWS_SQL)])
+def test_ratings_and_cleaning_match_sql(spark, request, data, job, sql):
+    data_dir = request.getfixturevalue(data)
+    assert_matches_sql(job(spark, data_dir), data_dir, sql)
+
+
+def test_fewer_metrics_and_visits_change_no_other_row(spark, sf001):
+    reviews = read_table(spark, sf001, "reviews")
+    every = {tuple(r) for r in rv.return_rate_by_rating(reviews).collect()}
+    some = {tuple(r) for r in rv.return_rate_by_rating(reviews, ["value_rating", "overall_rating"], 2).collect()}
+    assert some == {r for r in every if r[0] in ("value_rating", "overall_rating") and r[1] <= 2}
+
+
+def test_cleaned_reviews_stay_clean(spark):
+    day, ratings = datetime.date(2015, 5, 5), (5, None, 3, 3, 3)
+    reviews = spark.createDataFrame(
+        [(9, 1, 7, day, *ratings), (4, 1, 7, day, *ratings), (5, 1, 7, day, 5, 0, 3, 3, 3), (6, 1, 7, day, 4, None, 3, 3, 3),
+         (7, 1, None, day, *ratings), (8, 1, None, day, *ratings)],
+        "review_id long, hotel_id long, user_id long, review_date date, " + ", ".join(f"{c} int" for c in rv.RATINGS))
+    reviewers = spark.createDataFrame([(7, " italy", None), (7, "Italy", "Solo"), (8, "Italy ", "Solo"), (9, " ", "Solo"), (9, None, "Couple")],
+                                      "user_id long, country string, traveler_type string")
+    cleaned = rv.clean_reviews(reviews, reviewers)
+    assert {r.review_id: (r.rooms_rating, r.country, r.traveler_type) for r in cleaned.collect()} == {
+        4: (None, "Italy", "Solo"), 6: (None, "Italy", "Solo"), 7: (None, None, None), 8: (None, None, None)}
+    assert {(r.review_id, r.kept_id) for r in rv.double_submissions(rv.void_impossible_ratings(reviews)).collect()} == {(9, 4), (5, 4)}
+    assert rv.clean_reviews(cleaned.select(*reviews.columns), reviewers).count() == 4
