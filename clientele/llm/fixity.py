@@ -66,6 +66,7 @@ def audit(tree: list[DataFrame], other: list[DataFrame]) -> DataFrame:
     compared.
     """
     differing = None
+    # Each level reads the written result of the one above; otherwise the plan would double at every level.
     for level in reversed(range(len(tree))):
         sides = []
         for levels, name in ((tree, "one"), (other, "two")):
@@ -75,7 +76,7 @@ def audit(tree: list[DataFrame], other: list[DataFrame]) -> DataFrame:
                 above = F.shiftright("node", bits) if level < len(tree) - 2 else F.lit(0).cast("long")
                 side = side.withColumn("above", above).join(differing, ["archive", "above"], "left_semi").drop("above")
             sides.append(side)
-        found = sides[0].join(sides[1], ["archive", "node"], "full").where("NOT one <=> two")
+        found = sides[0].join(sides[1], ["archive", "node"], "full").where("NOT one <=> two").checkpoint()
         differing = found.select("archive", F.col("node").alias("above"))
     fault = F.when(F.col("two").isNull(), "missing").when(F.col("one").isNull(), "added").otherwise("changed")
     return found.select("archive", F.col("node").alias("offset"), fault.alias("fault"))

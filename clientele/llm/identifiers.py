@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientele.llm.spans import replace_spans
@@ -174,7 +174,7 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     spans = (found.where(F.size("base") + F.size("others") > 0)
              .select("row", F.explode(F.array_sort(F.concat("base", "others"))).alias("s")).select("row", "s.*"))
     before = "max(CASE WHEN rank < 4 THEN end END) OVER (PARTITION BY row ORDER BY start, rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    after = "min(CASE WHEN rank < 4 THEN start END) OVER (PARTITION BY row ORDER BY start, rank ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
+    after = "min(CASE WHEN rank < 4 THEN start END) OVER (PARTITION BY row ORDER BY start DESC, rank DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     apart = (F.col("rank") < len(BASE_KINDS)) | ((F.coalesce("before", F.lit(0)) <= F.col("start"))
                                                  & (F.coalesce("after", F.col("end")) >= F.col("end")))
     seen = (spans.withColumns({"before": F.expr(before), "after": F.expr(after)}).where(apart)
@@ -192,13 +192,13 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
 
 def mask_identifiers(docs: DataFrame, mask: str = "[private]") -> DataFrame:
     """``docs`` with every identifier in ``text`` replaced by ``mask``; overlapping ones are replaced once."""
-    merged = F.aggregate("spans", F.array().cast("array<struct<start:int,end:int>>"), lambda done, s: F.when(
-        (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] > s["start"]),
-        F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(F.struct(
-            F.try_element_at(done, F.lit(-1))["start"].alias("start"),
-            F.greatest(F.try_element_at(done, F.lit(-1))["end"], s["end"]).alias("end"))))).otherwise(
-        F.concat(done, F.array(F.struct(s["start"].alias("start"), s["end"].alias("end"))))))
-    found = (find_identifiers(docs).where(F.size("spans") > 0).dropDuplicates(["row_key"])
-             .select(F.col("row_key").alias("_key"), merged.alias("_spans")))
+    spans = (find_identifiers(docs).where(F.size("spans") > 0).dropDuplicates(["row_key"])
+             .select("row_key", F.explode("spans").alias("s")).select("row_key", "s.*"))
+    in_order = Window.partitionBy("row_key").orderBy("start", "rank", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(reached <= F.col("start"), F.lit(True)).cast("int")
+    merged = (spans.withColumn("apart", apart).withColumn("place", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("row_key", "place").agg(F.min("start").alias("start"), F.max("end").alias("end")))
+    found = merged.groupBy(F.col("row_key").alias("_key")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
     return (docs.join(found, F.xxhash64(F.col("doc_id").cast("long"), "text") == F.col("_key"), "left")
             .withColumn("text", replace_spans(F.col("text"), F.col("_spans"), mask)).select(*docs.columns))

@@ -1,7 +1,8 @@
 """Blocking of web pages by their address: rules first, then a trained model.
 
 The model is a logistic regression on hashed character n-grams of host and
-path, trained from a small table of labelled addresses.
+path, trained from a small table of labelled addresses. The table is made by rule
+from words that such sites are about.
 """
 
 from __future__ import annotations
@@ -18,35 +19,46 @@ from clientele.llm.words import ngrams
 SHORTEST, LONGEST = 3, 5
 BUCKETS = 1 << 16
 STEPS = 1500
-DECAY = 0.002
-BLOCKED_SHARE = 0.25
-
-# Addresses invented for training: kinds of sites to block, and kinds to allow.
-BLOCKED_URLS = """
-casino-royal.example/play casino-win.example/slots online-casino.example/bonus mega-casino.example/en/1
-free-bets.example/today best-bets.example/odds sports-betting.example/live bet365-tips.example/bets
-poker-cash.example/join slots-jackpot.example/spin lucky-jackpot.example/win roulette-win.example/table
-cheap-pills.example/buy viagra-online.example/order pharmacy-pills.example/cialis buy-meds.example/no-prescription
-xxx-videos.example/hot adult-cams.example/live porn-tube.example/free sexy-dating.example/meet
-hot-singles.example/chat escort-girls.example/city nude-pics.example/gallery porno.example/xxx
-warez-crack.example/download keygen-serial.example/crack torrent-movies.example/free-download nulled-scripts.example/warez
-fast-loans.example/payday payday-cash.example/apply easy-money.example/earn get-rich.example/fast-cash
-crypto-doubler.example/invest free-iphone.example/prize win-prize.example/claim replica-watches.example/cheap
-ads-server.example/click web-tracker.example/pixel spam-blog.example/links link-farm.example/seo adult-films.example/watch
-followers-cheap.example/buy seo-backlinks.example/cheap click-here-now.example/offer free-gift-cards.example/claim
+DECAY = 0.0005
+BLOCKED_SHARE = 0.3
+
+# What sites to block are about: gambling, medicines, adult content, pirated files, money schemes, advertising.
+BLOCKED_WORDS = """
+casino casinos bet bets betting gambling poker slots jackpot roulette blackjack lottery bingo sportsbook wager
+pills pill viagra cialis meds steroids pharma xanax diet-pills potency
+adult porn porno xxx sex sexy nude nudes escort escorts camgirls hentai erotic milf hookup
+warez crack cracked keygen torrent torrents nulled serialz
+payday quick-loans fast-cash get-rich easy-money doubler giveaway-prize replica-watches backlinks link-farm
+ads adserver adtrack tracker tracking banners popunder clickbait spam
 """.split()
-ALLOWED_URLS = """
-news.example/world/2021/03 daily-herald.example/politics/story-12 city-library.example/catalogue university.example/research/physics
-museum.example/exhibitions docs.example/reference/api open-source.example/project/readme wiki.example/article/history
-hospital.example/patients/visit school.example/en/timetable weather.example/forecast/north recipes.example/soup/tomato
-gardening.example/en/412 travel-notes.example/fr/lisbon book-reviews.example/de/77 science.example/es/biology
-blog.example/2020/05/walking forum.example/thread/8812 shop.example/shoes/size-42 bank.example/accounts/savings
-council.example/waste/collection railway.example/tickets chess-club.example/results theatre.example/programme
-m.example/en/4439 www.example/fr/825.html photos.example/album/9 maps.example/route
-cooking.example/en/33?page=2 parish.example/events football.example/league/table music-school.example/lessons
-law.example/cases/2019 farm.example/de/market birds.example/es/atlas cinema.example/showtimes
-history.example/en/1066 language.example/grammar/verbs software.example/release/notes energy.example/report.html
+# What harmless sites are about.
+ALLOWED_WORDS = """
+news herald times gazette journal library university college school museum gallery theatre cinema opera concert music guitar
+piano history science physics chemistry biology maths astronomy geology medicine hospital clinic dentist doctor health
+weather climate travel hotel railway airport bus bicycle cars garage garden flowers farm forest mountain river lake island beach
+recipes kitchen bakery restaurant coffee tea wine cheese market bank insurance tax law court police council parliament
+football tennis chess swimming running cycling hiking climbing photo painting design fashion shoes furniture carpenter plumber
+electric energy solar software python linux docs wiki forum mail calendar maps dictionary grammar poetry novel books
+church parish charity family baby kids toys pets dogs cats birds horses fishing sailing boats aviation space robots engineering
+architecture bridge street house village town country essex sussex middlesex better alphabet adsorption tracks address analysis
+betty sexton potter otters batteries pillow
+pillar crackers biscuits trades roads loads beads cassette asset closet
 """.split()
+# Names and paths that say nothing; both kinds of sites have them.
+PARTNERS = "my the best online world club city top shop live free cheap new go 24 first daily net".split()
+ENDINGS = [".com", ".example.org", ".net", ".co.uk", ".example.com", ".org", ".example.net"]
+PATHS = ["/", "/en/412", "/de/77.html", "/2021/03/15", "/about", "/fr/9066", "/index.php", "/es/1/", "/archive/page-2", ""]
+
+
+def training_urls(words: Sequence[str]) -> list[str]:
+    """Addresses, without a scheme, of made-up sites about each of ``words``: in the host's name, or in the path alone."""
+    urls = []
+    for i, word in enumerate(words):
+        partner = [PARTNERS[(i * 5 + k) % len(PARTNERS)] for k in range(4)]
+        hosts = [word, f"{partner[0]}-{word}", f"{word}-{partner[1]}", f"m.{partner[2]}{word}", f"www.{word}{partner[3]}", f"blog.{word}-{partner[0]}"]
+        urls += [host + ENDINGS[(i + k) % len(ENDINGS)] + PATHS[(i + k) % len(PATHS)] for k, host in enumerate(hosts)]
+        urls.append(f"{partner[1]}-{partner[3]}{ENDINGS[i % len(ENDINGS)]}/{word}{PATHS[i % len(PATHS)]}")
+    return urls
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -73,29 +85,36 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 
 
 def _features(hosts: list[str], paths: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, bucket and weight of the n-grams of each address; each row's squared weights sum to 1."""
-    parts = [ngrams([x.replace("\n", " ").encode("utf-8", "replace") for x in texts], SHORTEST, LONGEST, BUCKETS // 2)
-             for texts in (hosts, paths)]
-    row = np.concatenate([parts[0][0], parts[1][0]])
-    bucket = np.concatenate([parts[0][1], parts[1][1] + BUCKETS // 2])
-    return row, bucket, 1 / np.sqrt(np.maximum(1, np.bincount(row, minlength=len(hosts))))[row]
-
-
-def train_url_model(blocked: Sequence[str] = BLOCKED_URLS, allowed: Sequence[str] = ALLOWED_URLS) -> np.ndarray:
+    """Row, bucket and weight of the different n-grams of each address; the squared weights of a host, and of a path, sum to 1."""
+    rows, buckets, values = [], [], []
+    for part, texts in enumerate((hosts, paths)):
+        row, bucket = ngrams([x.replace("\n", " ").encode("utf-8", "replace") for x in texts], SHORTEST, LONGEST, BUCKETS // 2)
+        row, bucket = np.divmod(np.unique(row.astype(np.int64) * (BUCKETS // 2) + bucket), BUCKETS // 2)
+        rows.append(row)
+        buckets.append(bucket + part * (BUCKETS // 2))
+        values.append(1 / np.sqrt(np.maximum(1, np.bincount(row, minlength=len(texts))))[row])
+    return np.concatenate(rows), np.concatenate(buckets), np.concatenate(values)
+
+
+def train_url_model(blocked: Sequence[str] | None = None, allowed: Sequence[str] | None = None) -> np.ndarray:
     """Weights of the n-gram buckets, the bias last; addresses are given without a scheme."""
-    urls = [*blocked, *allowed]
-    hosts = [u.partition("/")[0].removesuffix(".example") for u in urls]
-    row, bucket, value = _features(hosts, ["/" + u.partition("/")[2] for u in urls])
+    blocked = training_urls(BLOCKED_WORDS) if blocked is None else blocked
+    urls = [*blocked, *(training_urls(ALLOWED_WORDS) if allowed is None else allowed)]
+    row, bucket, value = _features([u.partition("/")[0] for u in urls], ["/" + u.partition("/")[2] for u in urls])
     truth = np.arange(len(urls)) < len(blocked)
     # Most addresses are harmless, however many of each kind the table lists.
-    share = np.where(truth, BLOCKED_SHARE / max(1, len(blocked)), (1 - BLOCKED_SHARE) / max(1, len(allowed))) * len(urls)
-    weights, bias = np.zeros(BUCKETS), 0.0
+    share = np.where(truth, BLOCKED_SHARE / max(1, len(blocked)), (1 - BLOCKED_SHARE) / max(1, len(urls) - len(blocked))) * len(urls)
+    # Only the buckets that occur are trained; the others keep no weight.
+    used, place = np.unique(bucket, return_inverse=True)
+    weights, bias = np.zeros(len(used)), 0.0
     for _ in range(STEPS):
-        error = 1 / (1 + np.exp(-np.bincount(row, weights[bucket] * value, len(urls)) - bias)) - truth
+        error = 1 / (1 + np.exp(-np.bincount(row, weights[place] * value, len(urls)) - bias)) - truth
         error = error * share
-        weights -= 4 * (np.bincount(bucket, error[row] * value, BUCKETS) / len(urls) + DECAY / len(urls) * weights)
+        weights -= 4 * (np.bincount(place, error[row] * value, len(used)) / len(urls) + DECAY / len(urls) * weights)
         bias -= error.mean()
-    return np.append(weights, bias)
+    found = np.zeros(BUCKETS + 1)
+    found[used], found[-1] = weights, bias
+    return found
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = (), threshold: float = 0.5,

@@ -22,3 +22,19 @@ def test_parts_rules_and_model(spark):
     found = {r.url: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, RULES).collect()}
     assert found == urls
     assert judge_urls(pages.limit(0), RULES).collect() == []
+
+
+# Addresses made up for the test; no name stands in the table that the model learns from.
+BLOCKED = """grand-casino.com/en/1 royalbets.net/fr/2 pokernight.org/en/2 mega-jackpots.com/ pillstore.net/buy buyviagraonline.com/
+adultzone.com/en/3 nude-celebs.net/a movie-torrents.org/x keygens.com/ payday-loan.co.uk/apply adservers.net/c trackers.com/p luckylottery.com/
+escortservice.net/ steroids-uk.com/ bingo-hall.org/en/5 sportsbetting.com/odds spamlists.net/ banneradverts.com/ casinohotelvegas.com/
+real-poker.net/de/4 crackedgames.com/ pornhub-like.net/de/1 www.cialis-store.com/en/7""".split()
+ALLOWED_STEMS = """woodland bookshop alphabetical advice timetable lantern orchestra embroidery scouts allotment dentists documents villagehall
+tractor sussexchurch mushrooms harbour pottery theorem violin goldsmith meadow rainfall voting kindergarten""".split()
+
+
+def test_unseen_names_are_told_apart(spark):
+    allowed = [f"{a}{b}.{end}/en/{len(a)}" for a in ALLOWED_STEMS for b, end in (("", "org"), ("-guide", "com"), ("-north", "net"), ("3", "co.uk"))]
+    pages = spark.createDataFrame([(f"https://{u}", u in BLOCKED) for u in BLOCKED + allowed], "url string, bad boolean")
+    blocked = [r.bad for r in judge_urls(pages).where("verdict = 'block'").collect()]
+    assert sum(blocked) >= 0.9 * len(BLOCKED) and len(blocked) - sum(blocked) <= 0.01 * len(allowed)
