@@ -5,8 +5,8 @@ with two or more reviews; same-day reviews and double submissions count
 as separate stays. Stays of a pair are ordered by review date, ties broken
 by the smaller review id.
 
-Stays are numbered over slices of a pair, so a guest with an enormous
-number of reviews never has to fit one task.
+Where every stay needs its number, stays are numbered over slices of a pair,
+so a guest with an enormous number of reviews never has to fit one task.
 """
 
 from __future__ import annotations
@@ -44,17 +44,24 @@ def repeat_guest_pairs(reviews: DataFrame) -> DataFrame:
     return guest_stays(reviews).where(F.col("stays") >= 2)
 
 
+def first_stays(reviews: DataFrame, n: int, columns: Sequence[str]) -> DataFrame:
+    """The first ``n`` stays of every (hotel, user) by (date, id), numbered as ``visit_order``.
+
+    Spark keeps only ``n`` rows of a pair per task before it shuffles, so a
+    guest with a huge number of reviews costs no more than any other.
+    """
+    order = Window.partitionBy(*PAIR).orderBy("review_date", "review_id")
+    return (_known_guests(reviews).select(*PAIR, "review_date", "review_id", *columns)
+            .withColumn("visit_order", F.row_number().over(order)).where(F.col("visit_order") <= n))
+
+
 def first_two_stays(reviews: DataFrame) -> DataFrame:
     """One row per repeat pair with structs ``first`` and ``second``: its first two stays by (date, id).
 
-    Each struct holds ``review_date``, ``review_id`` and the five ratings of
-    that stay. Stays are numbered as in ``review_visit_order``, so a pair
-    with a huge number of reviews is split over many tasks.
+    Each struct holds ``review_date``, ``review_id`` and the five ratings of that stay.
     """
     stay = F.struct("review_date", "review_id", *RATINGS)
-    numbered = number_in_group(_known_guests(reviews).select(*PAIR, "review_date", "review_id", *RATINGS),
-                               PAIR, ["review_date", "review_id"], "visit_order")
-    return (numbered.where(F.col("visit_order") <= 2).groupBy(*PAIR)
+    return (first_stays(reviews, 2, RATINGS).groupBy(*PAIR)
             .agg(F.max(F.when(F.col("visit_order") == 1, stay)).alias("first"),
                  F.max(F.when(F.col("visit_order") == 2, stay)).alias("second"))
             .where(F.col("second").isNotNull()))
@@ -74,10 +81,8 @@ def review_visit_order(reviews: DataFrame) -> DataFrame:
 
 def ratings_by_visit_order(reviews: DataFrame, metrics: Sequence[str] = tuple(RATINGS), max_visit: int = 2) -> DataFrame:
     """Mean of each metric over repeat guests' first stays, their second stays, and so on up to ``max_visit``."""
-    numbered = number_in_group(_known_guests(reviews).select(*PAIR, "review_date", "review_id", *metrics),
-                               PAIR, ["review_date", "review_id"], "visit_order")
     # a list holds one pair's first few stays, never all of them
-    stays = (numbered.where(F.col("visit_order") <= max(2, max_visit)).groupBy(*PAIR)
+    stays = (first_stays(reviews, max(2, max_visit), metrics).groupBy(*PAIR)
              .agg(F.collect_list(F.struct("visit_order", *metrics)).alias("stays"))
              .where(F.size("stays") >= 2).select(F.explode("stays").alias("stay")).select("stay.*"))
     return (stays.where(F.col("visit_order") <= max_visit).groupBy(F.col("visit_order").cast("int").alias("visit_order"))

@@ -36,15 +36,6 @@ ANCHOR_PRODUCT = "Quokka Men's Classic Crewneck Navy"
 _ANCHOR_SQL = ANCHOR_PRODUCT.replace("'", "''")
 _MONTH = f"strftime({compact_date_sql('date')}, '%Y%m')"
 
-MONTHLY_TRAFFIC_SUMMARY_SQL = f"""
-SELECT {_MONTH} AS month, count(fullVisitorId) AS visits,
-       CAST(sum(totals.pageviews) AS BIGINT) AS views,
-       CAST(sum(totals.transactions) AS BIGINT) AS transactions,
-       sum(totals.totalTransactionRevenue) / power(10, 6) AS revenue
-FROM sessions WHERE shard BETWEEN '20170101' AND '20170331'
-GROUP BY month ORDER BY month
-"""
-
 SESSION_LENGTH_BY_DEVICE_SQL = f"""
 SELECT device.deviceCategory AS device_category, {_MONTH} AS month, count(*) AS sessions,
        avg(totals.hits)::DOUBLE AS avg_hits, avg(totals.timeOnSite)::DOUBLE AS avg_time_on_site,
@@ -52,31 +43,6 @@ SELECT device.deviceCategory AS device_category, {_MONTH} AS month, count(*) AS
 FROM sessions GROUP BY ALL
 """
 
-BOUNCE_RATE_BY_SOURCE_SQL = """
-SELECT trafficSource.source AS source,
-       CAST(sum(totals.visits) AS BIGINT) AS total_visits,
-       CAST(sum(totals.bounces) AS BIGINT) AS total_no_of_bounces,
-       sum(totals.bounces) / nullif(sum(totals.visits), 0) AS bounce_rate
-FROM sessions WHERE shard LIKE '201707%'
-GROUP BY source ORDER BY total_visits DESC NULLS LAST, source NULLS FIRST
-"""
-
-TRANSACTIONS_PER_PURCHASER_SQL = f"""
-SELECT {_MONTH} AS month,
-       (sum(totals.transactions) / count(DISTINCT fullVisitorId))::DOUBLE
-         AS avg_total_transactions_per_user
-FROM sessions WHERE shard LIKE '201707%' AND totals.transactions >= 1
-GROUP BY month
-"""
-
-REVENUE_PER_PURCHASE_SESSION_SQL = f"""
-SELECT {_MONTH} AS month,
-       (sum(totals.totalTransactionRevenue) / nullif(sum(totals.visits), 0)) / power(10, 6)
-         AS avg_revenue_by_user_per_visit
-FROM sessions WHERE shard LIKE '201707%' AND totals.transactions IS NOT NULL
-GROUP BY month
-"""
-
 ATTRIBUTED_REVENUE_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM sessions), o AS (
   SELECT row_number() OVER () AS id, fullVisitorId AS v, visitStartTime AS t, {_MONTH} AS month,

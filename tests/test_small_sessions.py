@@ -37,6 +37,16 @@ def test_revenue_by_source_and_period(visits):
                      ("Week", "201705", "ads"): None}
 
 
+def test_monthly_traffic(visits):
+    found = [tuple(r) for r in traffic.monthly_traffic_summary(visits, "20170102", "20170228").collect()]
+    assert found == [("201701", 3, 9, 2, 50.0), ("201702", 1, 1, None, None)]
+
+
+def test_bounces(visits):
+    found = [tuple(r) for r in traffic.bounce_rate_by_source(visits, "2017").collect()]
+    assert found == [("ads", 3, 2, 2 / 3), ("mail", 2, None, None)]
+
+
 def test_pageviews_of_purchasers_and_others(visits):
     [row] = traffic.pageviews_by_purchaser_type(visits, "20170101", "20170228").collect()
     assert row[0] == "201701" and sorted(x for x in row if isinstance(x, float)) == [1.0, 5.0]

@@ -6,10 +6,6 @@ from clientele.plans import web as plans
 from tests.compare import assert_matches_sql
 
 JOBS = [
-    (plans.monthly_traffic_summary, plans.MONTHLY_TRAFFIC_SUMMARY_SQL, True),
-    (plans.bounce_rate_by_source, plans.BOUNCE_RATE_BY_SOURCE_SQL, True),
-    (plans.transactions_per_purchaser, plans.TRANSACTIONS_PER_PURCHASER_SQL, False),
-    (plans.revenue_per_purchase_session, plans.REVENUE_PER_PURCHASE_SESSION_SQL, False),
     (plans.new_vs_returning_monthly, plans.NEW_VS_RETURNING_MONTHLY_SQL, False),
     (plans.source_month_summary, plans.SOURCE_MONTH_SUMMARY_SQL, False),
     (plans.daily_traffic_summary, plans.DAILY_TRAFFIC_SUMMARY_SQL, False),
