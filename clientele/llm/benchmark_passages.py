@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientele.llm.words import byte_table, find_words, slices, text_bytes
+from clientele.llm.words import byte_table, find_words, mixed, slices, text_bytes, word_hashes
 from clientele.runtime import shared_dir
 
 WINDOW_WORDS = 10
@@ -108,19 +108,27 @@ class Phrases:
     """The windows of a block of benchmark items."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], window_words: int):
-        words = find_words(pa.array([text for _, text in items], pa.string()), WORD_TABLE)
-        self.vocabulary, ids = np.unique(words.hashes, return_inverse=True)
-        windows: dict[tuple[int, ...], set[int]] = {}
-        for i, (low, high) in enumerate(zip(words.firsts[:-1].tolist(), words.firsts[1:].tolist())):
-            width = min(window_words, high - low)
-            for at in range(low, high - width + 1 if width else low):
-                windows.setdefault(tuple((ids[at:at + width] + 1).tolist()), set()).add(i)
+        texts = pa.RecordBatch.from_pydict({"text": pa.array([text for _, text in items], pa.string())})
+        parts = [word_hashes(part["text"], WORD_TABLE) for part in slices(texts)]
+        self.vocabulary, ids = np.unique(np.concatenate([np.zeros(0, np.uint64), *(hashes for hashes, _ in parts)]), return_inverse=True)
+        counts = np.concatenate([np.zeros(0, np.int64), *(np.diff(firsts) for _, firsts in parts)])
+        firsts, widths = np.cumsum(counts) - counts, np.minimum(window_words, counts)
+        item = np.repeat(np.arange(len(items), dtype=np.int32), np.where(counts, counts - widths + 1, 0))
+        before = np.concatenate([[0], np.cumsum(np.bincount(item, minlength=len(items)))])[:-1]
+        starts, lengths = firsts[item] + np.arange(len(item)) - before[item], widths[item]
+        # one column at a time: a window's words stand at the right, with zeros before them
+        columns, keys = np.zeros((window_words, len(item)), dtype=np.int32), np.zeros(len(item), dtype=np.uint64)
+        for back in range(1, window_words + 1):
+            inside = lengths >= back
+            columns[-back, inside] = ids[starts[inside] + lengths[inside] - back] + 1
+            keys = mixed(keys + np.uint64(1)) + columns[-back].astype(np.uint64)
+        _, first, window = np.unique(keys, return_index=True, return_inverse=True)
+        self.windows, self.lengths = columns[:, first].T, lengths[first]
         self.names = [name for name, _ in items]
-        self.lengths = np.array([len(w) for w in windows], dtype=np.int64)
-        self.windows = np.zeros((len(windows), window_words), dtype=np.int64)
-        for i, w in enumerate(windows):
-            self.windows[i, window_words - len(w):] = w
-        self.owners = list(windows.values())
+        # the items of window w are owners[owner_firsts[w]:owner_firsts[w + 1]]
+        pairs = np.unique(window * len(items) + item)
+        self.owners = (pairs % max(1, len(items))).astype(np.int32)
+        self.owner_firsts = np.searchsorted(pairs, np.arange(len(first) + 1) * len(items))
 
     def find(self, texts: pa.Array, earlier: dict[str, list]) -> dict[str, list]:
         """For each text its words, spans to remove, words in them, and the items found.
@@ -136,7 +144,7 @@ class Phrases:
                 np.add.at(hit, place + self.lengths[window], -1)
                 docs = np.searchsorted(words.firsts, place, "right") - 1
                 for doc, w in np.unique(np.stack([docs, window], axis=1), axis=0).tolist():
-                    items[doc] |= self.owners[w]
+                    items[doc].update(self.owners[self.owner_firsts[w]:self.owner_firsts[w + 1]].tolist())
         inside = np.cumsum(hit[:-1]) > 0
         raw, offsets = text_bytes(texts)
         for doc, spans in enumerate(earlier["spans"]):

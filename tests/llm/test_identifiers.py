@@ -63,3 +63,10 @@ def test_a_single_key_needs_no_context(spark):
     assert found == {0: [("key", key)], 1: [("key", holed), ("card", "4111111111111111")], 2: []}
     assert {r.doc_id: r.text for r in mask_identifiers(docs).collect()} == {
         0: "the only key [private] here", 1: "another one [private] there", 2: texts[2]}
+
+
+def test_very_many_entities_in_one_text(spark):
+    text = " ".join(f"u{i}@a.example" for i in range(10_000))  # made-up addresses
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert len(find_identifiers(docs).first()["spans"]) == 10_000
+    assert mask_identifiers(docs).first()["text"] == " ".join(["[private]"] * 10_000)
