@@ -1,4 +1,4 @@
-"""Parcels over all their sales: a register, and a price index from repeated sales."""
+"""Parcels over all their sales: a register, a price index from repeated sales, and how evenly cities assess them."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clientele.functions import ratio
 from clientele.operators.cleaning import most_frequent, resale_gaps
+from clientele.operators.ordering import number_in_group
 
 NOMINAL_PRICE = 1000
 
@@ -79,3 +81,30 @@ def repeat_sales_index(cleaned: DataFrame, nominal_price: int = NOMINAL_PRICE) -
     levels = solve_levels(pairs)
     rows = [(q, sum(n for a, b, n, _ in pairs if q in (a, b)), None if level is None else 100 * math.exp(level)) for q, level in levels.items()]
     return cleaned.sparkSession.createDataFrame(rows, "quarter STRING, pairs BIGINT, price_index DOUBLE")
+
+
+def assessment_ratios(cleaned: DataFrame, least_price: int = NOMINAL_PRICE) -> DataFrame:
+    """Per city, how evenly the assessed values of sold properties follow their prices.
+
+    The ratio of a sale is its assessed value over its price; sales below
+    ``least_price`` or without a value are left out. ``dispersion`` is the mean
+    distance from the median ratio in percent of it. A
+    ``price_related_differential`` above 1 means that dear properties are
+    assessed lower than cheap ones. Sales without a city form a group of their
+    own. The exact median comes from numbered slices, so a city may have any
+    number of sales.
+    """
+    city = ["has_city", "city"]
+    sales = (cleaned.where((F.col("SalePrice") >= least_price) & F.col("TotalValue").isNotNull())
+             .select(F.col("PropertySplitCity").isNotNull().alias("has_city"), F.coalesce("PropertySplitCity", F.lit("")).alias("city"),
+                     "UniqueID", "TotalValue", "SalePrice", ratio("TotalValue", "SalePrice").alias("assessed")))
+    numbered = number_in_group(sales, city, ["assessed", "UniqueID"], "place")
+    totals = numbered.groupBy(*city).agg(F.count("*").alias("sales"), F.avg("assessed").alias("mean"),
+                                         ratio(F.sum("TotalValue"), F.sum("SalePrice")).alias("overall"))
+    medians = (numbered.join(totals, city).where("place BETWEEN sales / 2 AND sales / 2 + 1")
+               .groupBy(*city, "sales", "mean", "overall").agg(F.avg("assessed").alias("median_ratio")))
+    spread = F.avg(F.abs(F.col("assessed") - F.col("median_ratio")))
+    return (numbered.select(*city, "assessed").join(medians, city)
+            .groupBy(*city, "sales", "mean", "overall", "median_ratio").agg(spread.alias("spread"))
+            .select(F.when(F.col("has_city"), F.col("city")).alias("city"), "sales", "median_ratio",
+                    (100 * ratio("spread", "median_ratio")).alias("dispersion"), ratio("mean", "overall").alias("price_related_differential")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clientele.functions import diff_days, ratio
 from clientele.operators.cleaning import dedup_keep_first, duplicate_rows, most_frequent
-from clientele.operators.ordering import number_in_group
+from clientele.operators.ordering import number_in_group, with_previous
 
 PAIR = ["hotel_id", "user_id"]
 RATINGS = ["overall_rating", "rooms_rating", "service_rating", "location_rating", "value_rating"]
@@ -147,6 +147,24 @@ def return_rate_by_rating(reviews: DataFrame, metrics: Sequence[str] = tuple(RAT
             .withColumn("return_rate", ratio("returned", "stays")))
 
 
+def next_hotel_of_guests(reviews: DataFrame) -> DataFrame:
+    """Where guests stay after each hotel: there again, at another, or nowhere (a NULL ``next_hotel_id``).
+
+    Reviews that differ only in their id are one stay. A guest's stays at all
+    hotels follow each other by date, then id. ``share`` is the part of the
+    hotel's stays that were followed so, ``avg_days`` the mean time until then.
+    Stays are paired over slices, so one guest may have any number of them.
+    """
+    stays = dedup_keep_first(reviews.where("user_id IS NOT NULL"), [c for c in reviews.columns if c != "review_id"], "review_id")
+    # In reverse order, the stay before is the next one.
+    followed = with_previous(stays.select(*PAIR, "review_date", "review_id"), ["user_id"],
+                             [F.desc("review_date"), F.desc("review_id")], ["hotel_id", "review_date"], "next_")
+    moves = followed.groupBy("hotel_id", "next_hotel_id").agg(
+        F.count("*").alias("stays"), F.avg(diff_days("next_review_date", "review_date")).alias("avg_days"))
+    all_stays = F.sum("stays").over(Window.partitionBy("hotel_id"))
+    return moves.select("hotel_id", "next_hotel_id", "stays", ratio("stays", all_stays).alias("share"), "avg_days")
+
+
 def void_impossible_ratings(reviews: DataFrame) -> DataFrame:
     """Ratings outside 1 to 5 become NULL."""
     return reviews.withColumns({c: F.when(F.col(c).between(1, 5), F.col(c)) for c in RATINGS})

@@ -117,6 +117,18 @@ WITH void AS (
 SELECT kept.*, guests.country, guests.traveler_type FROM kept LEFT JOIN guests ON guests.user_id = kept.user_id
 """
 
+NEXT_HOTEL_SQL = """
+WITH stays AS (
+  SELECT min(review_id) AS review_id, * EXCLUDE (review_id) FROM reviews WHERE user_id IS NOT NULL GROUP BY ALL
+), followed AS (
+  SELECT hotel_id, review_date, lead(hotel_id) OVER w AS next_hotel_id, lead(review_date) OVER w AS next_date
+  FROM stays WINDOW w AS (PARTITION BY user_id ORDER BY review_date, review_id)
+)
+SELECT hotel_id, next_hotel_id, count(*) AS stays, count(*) / sum(count(*)) OVER (PARTITION BY hotel_id) AS share,
+       avg(next_date - review_date) AS avg_days
+FROM followed GROUP BY hotel_id, next_hotel_id
+"""
+
 
 def repeat_guest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guests who reviewed the same hotel more than once."""
@@ -218,6 +230,12 @@ def return_rate_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return rv.return_rate_by_rating(reviews)
 
 
+def next_hotel_of_guests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hotel, where its guests stay next."""
+    (reviews,) = load(spark, data_dir, "reviews")
+    return rv.next_hotel_of_guests(reviews)
+
+
 def clean_hotel_reviews(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the cleaned reviews, and apart from them the double submissions with the id of the review kept.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.operators import cleaning, parcels
+from clientele.operators import change_log, cleaning, comparables, parcels
 from clientele.plans.common import load, log
 from clientele.runtime import new_run_dir
 from clientele.sources import write_table
@@ -113,6 +113,47 @@ SELECT s.ParcelID, nullif(trim(any_value(parts)[1]), '') AS street,
 FROM sales s LEFT JOIN usual u ON u.ParcelID = s.ParcelID GROUP BY s.ParcelID
 """
 
+ASSESSMENT_RATIOS_SQL = f"""
+WITH cleaned AS ({CLEAN_PROPERTY_SALES_SQL}), ratios AS (
+  SELECT PropertySplitCity AS city, TotalValue, SalePrice, TotalValue / SalePrice AS assessed,
+         median(TotalValue / SalePrice) OVER (PARTITION BY PropertySplitCity) AS middle
+  FROM cleaned WHERE TotalValue IS NOT NULL AND SalePrice >= 1000
+)
+SELECT city, count(*) AS sales, any_value(middle) AS median_ratio,
+       100 * avg(abs(assessed - middle)) / nullif(any_value(middle), 0) AS dispersion,
+       avg(assessed) / nullif(sum(TotalValue) / sum(SalePrice), 0) AS price_related_differential
+FROM ratios GROUP BY city
+"""
+
+COMPARABLE_SALES_SQL = f"""
+WITH cleaned AS ({CLEAN_PROPERTY_SALES_SQL})
+SELECT s.UniqueID, CAST(row_number() OVER (PARTITION BY s.UniqueID ORDER BY abs(s.YearBuilt - c.YearBuilt), c.SaleDate DESC, c.UniqueID) AS INTEGER) AS rank,
+       c.UniqueID AS comparable_id, c.SalePrice AS comparable_price
+FROM cleaned s JOIN cleaned c ON s.LandUse = c.LandUse AND s.PropertySplitCity = c.PropertySplitCity AND s.Bedrooms = c.Bedrooms
+  AND s.ParcelID <> c.ParcelID AND s.SaleDate - c.SaleDate BETWEEN 1 AND 365 AND c.SalePrice >= 1000
+WHERE s.YearBuilt IS NOT NULL AND c.YearBuilt IS NOT NULL
+QUALIFY rank <= 5
+"""
+
+CLEANING_CHANGES_SQL = """
+WITH donors AS (
+  SELECT ParcelID, min(PropertyAddress) AS address, arg_min(UniqueID, (PropertyAddress, UniqueID)) AS donor
+  FROM housing WHERE PropertyAddress IS NOT NULL AND ParcelID IS NOT NULL GROUP BY ParcelID
+), raw AS (
+  SELECT housing.*, donors.address, donors.donor FROM housing LEFT JOIN donors USING (ParcelID)
+), marked AS (
+  SELECT UniqueID, min(UniqueID) OVER (
+    PARTITION BY ParcelID, coalesce(PropertyAddress, address), SalePrice, SaleDate::DATE, LegalReference) AS kept_id
+  FROM raw
+)
+SELECT UniqueID, 'date' AS change, strftime(SaleDate, '%Y-%m-%d %H:%M:%S.%f') AS old_value, strftime(SaleDate, '%Y-%m-%d') AS new_value,
+       NULL::BIGINT AS other_id FROM raw WHERE SaleDate <> SaleDate::DATE
+UNION ALL SELECT UniqueID, 'fill', NULL, address, donor FROM raw WHERE PropertyAddress IS NULL AND address IS NOT NULL
+UNION ALL SELECT UniqueID, 'recode', SoldAsVacant, CASE SoldAsVacant WHEN 'Y' THEN 'Yes' ELSE 'No' END, NULL
+  FROM raw WHERE SoldAsVacant IN ('Y', 'N')
+UNION ALL SELECT UniqueID, 'remove', NULL, NULL, kept_id FROM marked WHERE UniqueID <> kept_id
+"""
+
 
 def _housing(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "housing")[0]
@@ -191,3 +232,28 @@ def build_parcel_register(spark: SparkSession, data_dir: str, target: str | None
 def repeat_sales_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly price index from parcels that were sold more than once."""
     return parcels.repeat_sales_index(cleaning.clean_property_sales(_housing(spark, data_dir)))
+
+
+def assessment_ratio_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, whether properties are assessed evenly."""
+    return parcels.assessment_ratios(cleaning.clean_property_sales(_housing(spark, data_dir)))
+
+
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five earlier sales most like each cleaned sale."""
+    return comparables.comparable_sales(cleaning.clean_property_sales(_housing(spark, data_dir)))
+
+
+def log_cleaning_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write what the cleaning changes, and apart from it the rows that it removes, with their raw values.
+
+    Both tables are published under ``target``, by default a new folder.
+    Returns the changes as read back.
+    """
+    housing = _housing(spark, data_dir)
+    target = target or new_run_dir(spark, "log_cleaning_changes")
+    publish_tables(spark, target, {
+        "removed_sales": change_log.removed_sales(housing),
+        "changes": lambda written: change_log.cleaning_changes(housing, written["removed_sales"])})
+    log.info("log_cleaning_changes: changes and removed sales published under %s", target)
+    return read_published(spark, target, "changes")
