@@ -37,7 +37,7 @@ def _closest(by_year: dict[int, list[tuple]], distances: list[list[int]], day: i
     """The best 2n offers, at most n of a parcel: without any one parcel, the best n are among them."""
     found, of_parcel = [], Counter()
     for years in distances:
-        for _, _, row in heapq.merge(*(_latest_first(by_year[y], day, days) for y in years), reverse=True):
+        for _, _, row in heapq.merge(*(_latest_first(by_year[y], day, days) for y in years), key=lambda offer: offer[:2], reverse=True):
             if of_parcel[row["ParcelID"]] < n:
                 of_parcel[row["ParcelID"]] += 1
                 found.append({"id": row["UniqueID"], "parcel": row["ParcelID"], "price": row["SalePrice"]})

@@ -11,6 +11,8 @@ aggregation, so the sessions are scanned once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +37,11 @@ def _stage_counts(hits: DataFrame, keys: list[Column]) -> DataFrame:
 
 
 def conversion_funnel(sessions: DataFrame, first_shard: str = "20170101",
-                      last_shard: str = "20170331") -> DataFrame:
-    """Monthly funnel over shards ``first_shard``..``last_shard``, by month."""
+                      last_shard: str = "20170331", by: Sequence[str] = ()) -> DataFrame:
+    """Monthly funnel over shards ``first_shard``..``last_shard``, by month; apart for the columns ``by``."""
     hits = (sessions.where(shard_range(first_shard, last_shard))
-            .select(session_month().alias("month"), F.explode("hits").alias("h")))
-    return _stage_counts(hits, [F.col("month")]).orderBy("month")
+            .select(*by, session_month().alias("month"), F.explode("hits").alias("h")))
+    return _stage_counts(hits, [*map(F.col, by), F.col("month")]).orderBy(*by, "month")
 
 
 def funnel_by_source(sessions: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ spacing variants are different products.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,15 +68,15 @@ def top_purchased_products(sessions: DataFrame, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "product", "units")
 
 
-def _bought_others(rows: DataFrame) -> DataFrame:
+def _bought_others(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per (visitor, product) quantity over rows with recorded product revenue."""
     return (rows.where(F.col("productRevenue").isNotNull() & F.col("v2ProductName").isNotNull())
-            .groupBy("fullVisitorId", F.col("v2ProductName").alias("other"))
+            .groupBy(*by, "fullVisitorId", F.col("v2ProductName").alias("other"))
             .agg(F.sum("productQuantity").alias("quantity")))
 
 
 def also_bought_products(sessions: DataFrame, anchor: str,
-                         shard_month: str | None = "201707") -> DataFrame:
+                         shard_month: str | None = "201707", by: Sequence[str] = ()) -> DataFrame:
     """Quantities of other products bought by visitors who bought ``anchor``.
 
     An anchor buyer has a purchase hit holding a product named exactly
@@ -82,18 +84,19 @@ def also_bought_products(sessions: DataFrame, anchor: str,
     revenue, other product names sum their quantities. Affinity is per
     visitor over the whole period, not per basket. Quantities are summed
     per (visitor, product) before the semi-join, so the join carries at
-    most one row per visitor and product.
+    most one row per visitor and product. ``by`` names columns of the
+    sessions to report apart.
     """
     scoped = sessions.where(shard_prefix(shard_month)) if shard_month else sessions
-    rows = product_rows(scoped, "fullVisitorId")
+    rows = product_rows(scoped, *by, "fullVisitorId")
     buyers = (rows.where((F.col("action_type") == PURCHASE)
                          & (F.col("v2ProductName") == F.lit(anchor)))
-              .select("fullVisitorId").distinct())
-    return (_bought_others(rows).where(F.col("other") != F.lit(anchor))
-            .join(buyers, "fullVisitorId", "left_semi")
-            .groupBy(F.col("other").alias("other_purchased_product"))
+              .select(*by, "fullVisitorId").distinct())
+    return (_bought_others(rows, by).where(F.col("other") != F.lit(anchor))
+            .join(buyers, [*by, "fullVisitorId"], "left_semi")
+            .groupBy(*by, F.col("other").alias("other_purchased_product"))
             .agg(F.sum("quantity").alias("quantity"))
-            .orderBy(F.desc("quantity"), "other_purchased_product"))
+            .orderBy(*by, F.desc("quantity"), "other_purchased_product"))
 
 
 def product_affinity_pairs(sessions: DataFrame) -> DataFrame:

@@ -8,11 +8,14 @@ every time they occur, except where a job counts distinct visitors.
 
 Every summary is a single aggregation: partial aggregates are built
 map-side, so a visitor or source holding a large share of the rows is
-reduced before the shuffle.
+reduced before the shuffle. ``by`` names columns of the sessions to report
+apart, in the same single pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +46,7 @@ def revenue_sum(c: Column | None = None) -> Column:
 
 
 def monthly_traffic_summary(sessions: DataFrame, first_shard: str = "20170101",
-                            last_shard: str = "20170331") -> DataFrame:
+                            last_shard: str = "20170331", by: Sequence[str] = ()) -> DataFrame:
     """Visits, pageviews, transactions and revenue per month.
 
     Sessions come from shards ``first_shard``..``last_shard``; a late
@@ -51,25 +54,25 @@ def monthly_traffic_summary(sessions: DataFrame, first_shard: str = "20170101",
     ``visits`` counts rows with a visitor id.
     """
     return (sessions.where(shard_range(first_shard, last_shard))
-            .groupBy(session_month().alias("month"))
+            .groupBy(*by, session_month().alias("month"))
             .agg(F.count("fullVisitorId").alias("visits"),
                  F.sum(F.col(PAGEVIEWS)).alias("views"),
                  F.sum(F.col(TRANSACTIONS)).alias("transactions"),
                  revenue_sum().alias("revenue"))
-            .orderBy("month"))
+            .orderBy(*by, "month"))
 
 
-def bounce_rate_by_source(sessions: DataFrame, shard_month: str = "201707") -> DataFrame:
+def bounce_rate_by_source(sessions: DataFrame, shard_month: str = "201707", by: Sequence[str] = ()) -> DataFrame:
     """Visits, bounces and bounce fraction per traffic source, busiest first."""
     return (sessions.where(shard_prefix(shard_month))
-            .groupBy(F.col(SOURCE).alias("source"))
+            .groupBy(*by, F.col(SOURCE).alias("source"))
             .agg(F.sum(F.col(VISITS)).alias("total_visits"),
                  F.sum(F.col(BOUNCES)).alias("total_no_of_bounces"))
             .withColumn("bounce_rate", ratio("total_no_of_bounces", "total_visits"))
-            .orderBy(F.desc("total_visits"), "source"))
+            .orderBy(*by, F.desc("total_visits"), "source"))
 
 
-def revenue_by_source_period(sessions: DataFrame, shard_month: str = "201706") -> DataFrame:
+def revenue_by_source_period(sessions: DataFrame, shard_month: str = "201706", by: Sequence[str] = ()) -> DataFrame:
     """Revenue per source by month and by Monday-based week, stacked.
 
     Each session is expanded into its month row and its week row and the
@@ -81,15 +84,15 @@ def revenue_by_source_period(sessions: DataFrame, shard_month: str = "201706") -
         F.struct(F.lit("Month").alias("time_type"), format_year_month(day).alias("time")),
         F.struct(F.lit("Week").alias("time_type"), format_year_week(day).alias("time")))
     return (sessions.where(shard_prefix(shard_month))
-            .select(F.explode(periods).alias("p"), F.col(SOURCE).alias("source"), F.col(REVENUE).alias("r"))
-            .groupBy(F.col("p.time_type").alias("time_type"), F.col("p.time").alias("time"),
+            .select(*by, F.explode(periods).alias("p"), F.col(SOURCE).alias("source"), F.col(REVENUE).alias("r"))
+            .groupBy(*by, F.col("p.time_type").alias("time_type"), F.col("p.time").alias("time"),
                      "source")
             .agg(revenue_sum(F.col("r")).alias("revenue"))
-            .orderBy(F.desc("revenue"), "time_type", "time", "source"))
+            .orderBy(*by, F.desc("revenue"), "time_type", "time", "source"))
 
 
 def pageviews_by_purchaser_type(sessions: DataFrame, first_shard: str = "20170601",
-                                last_shard: str = "20170731") -> DataFrame:
+                                last_shard: str = "20170731", by: Sequence[str] = ()) -> DataFrame:
     """Monthly pageviews per visitor for purchasing and non-purchasing sessions.
 
     A session with one or more transactions is a purchase session; one with
@@ -100,40 +103,40 @@ def pageviews_by_purchaser_type(sessions: DataFrame, first_shard: str = "2017060
     klass = (F.when(F.col(TRANSACTIONS) >= 1, F.lit("purchase"))
              .when(F.col(TRANSACTIONS).isNull(), F.lit("non_purchase")))
     per_class = (sessions.where(shard_range(first_shard, last_shard))
-                 .select(session_month().alias("month"), klass.alias("class"),
+                 .select(*by, session_month().alias("month"), klass.alias("class"),
                          "fullVisitorId", F.col(PAGEVIEWS).alias("pageviews"))
                  .where(F.col("class").isNotNull())
-                 .groupBy("month", "class")
+                 .groupBy(*by, "month", "class")
                  .agg(ratio(F.sum("pageviews"), F.count_distinct("fullVisitorId")).alias("avg")))
     is_purchase = F.col("class") == "purchase"
     is_other = F.col("class") == "non_purchase"
-    return (per_class.groupBy("month")
+    return (per_class.groupBy(*by, "month")
             .agg(F.max(F.when(is_purchase, F.col("avg"))).alias("avg_pageviews_purchase"),
                  F.count_if(is_purchase).alias("has_purchase"),
                  F.count_if(is_other).alias("has_other"),
                  F.max(F.when(is_other, F.col("avg"))).alias("avg_pageviews_non_purchase"))
             .where(F.col("has_purchase") > 0)
-            .orderBy("month")
-            .select("month", "avg_pageviews_purchase",
+            .orderBy(*by, "month")
+            .select(*by, "month", "avg_pageviews_purchase",
                     F.when(F.col("has_other") > 0, F.col("month")).alias("month_1"),
                     "avg_pageviews_non_purchase"))
 
 
-def transactions_per_purchaser(sessions: DataFrame, shard_month: str = "201707") -> DataFrame:
+def transactions_per_purchaser(sessions: DataFrame, shard_month: str = "201707", by: Sequence[str] = ()) -> DataFrame:
     """Monthly transactions per distinct visitor among sessions with a purchase."""
     return (sessions.where(shard_prefix(shard_month) & (F.col(TRANSACTIONS) >= 1))
-            .groupBy(session_month().alias("month"))
+            .groupBy(*by, session_month().alias("month"))
             .agg(ratio(F.sum(F.col(TRANSACTIONS)), F.count_distinct("fullVisitorId"))
                  .alias("avg_total_transactions_per_user")))
 
 
-def revenue_per_purchase_session(sessions: DataFrame, shard_month: str = "201707") -> DataFrame:
+def revenue_per_purchase_session(sessions: DataFrame, shard_month: str = "201707", by: Sequence[str] = ()) -> DataFrame:
     """Monthly revenue per visit over sessions whose transaction count is recorded.
 
     Sessions with 0 transactions are included; the divisor is visits.
     """
     return (sessions.where(shard_prefix(shard_month) & F.col(TRANSACTIONS).isNotNull())
-            .groupBy(session_month().alias("month"))
+            .groupBy(*by, session_month().alias("month"))
             .agg(scale_micros(ratio(F.sum(F.col(REVENUE)), F.sum(F.col(VISITS))))
                  .alias("avg_revenue_by_user_per_visit")))
 

@@ -7,6 +7,7 @@ reports; every operator takes them as parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clientele.operators import (
     attribution,
@@ -32,6 +33,7 @@ from clientele.sources.schemas import (
 
 
 ANCHOR_PRODUCT = "Quokka Men's Classic Crewneck Navy"
+EVERY_SHARD = {"first_shard": "", "last_shard": "99999999"}
 
 _ANCHOR_SQL = ANCHOR_PRODUCT.replace("'", "''")
 _MONTH = f"strftime({compact_date_sql('date')}, '%Y%m')"
@@ -403,3 +405,37 @@ def build_session_warehouse(spark: SparkSession, data_dir: str, target: str | No
         "products": lambda written: warehouse.product_names(written["hit_products"]),
     }
     return publish_tables(spark, target or f"{run}/warehouse", tables, lambda written: check_keys(written, warehouse.KEYS, warehouse.REFERENCES))
+
+
+def publish_web_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the eight standard reports for every month of shards and publish them together.
+
+    Each report is one table with a ``period`` column, the month of the shards
+    it was made from; all periods come from one pass. Returns the number of
+    rows of every report and period, 0 where it is empty, and the table's
+    ``location``. Readers of ``target`` (by default a new folder) see the
+    earlier reports until all are written.
+    """
+    by = ["period"]
+    sessions, hits, products_in_hits = (_sessions(spark, data_dir, schema).withColumn("period", F.substring("shard", 1, 6))
+                                        for schema in (None, SESSION_FUNNEL, SESSION_PRODUCTS))
+    reports = {
+        "monthly_traffic_summary": traffic.monthly_traffic_summary(sessions, **EVERY_SHARD, by=by),
+        "bounce_rate_by_source": traffic.bounce_rate_by_source(sessions, "", by),
+        "revenue_by_source_period": traffic.revenue_by_source_period(sessions, "", by),
+        "pageviews_by_purchaser_type": traffic.pageviews_by_purchaser_type(sessions, **EVERY_SHARD, by=by),
+        "transactions_per_purchaser": traffic.transactions_per_purchaser(sessions, "", by),
+        "revenue_per_purchase_session": traffic.revenue_per_purchase_session(sessions, "", by),
+        "also_bought_products": products.also_bought_products(products_in_hits, ANCHOR_PRODUCT, None, by),
+        "conversion_funnel": funnel.conversion_funnel(hits, **EVERY_SHARD, by=by),
+    }
+    published = publish_tables(spark, target or f"{new_run_dir(spark, 'publish_web_reports')}/reports", reports)
+    places = {r.table_name: r.location for r in published.collect()}
+    expected = sessions.select("period").distinct().select(
+        F.explode(F.array(*(F.struct(F.lit(n).alias("report"), F.lit(place).alias("location")) for n, place in places.items()))).alias("r"), "period")
+    rows = None
+    for name, place in places.items():
+        counts = spark.read.schema(reports[name].schema).parquet(place).groupBy(F.lit(name).alias("report"), "period").agg(F.count("*").alias("rows"))
+        rows = counts if rows is None else rows.union(counts)
+    return (expected.select("r.report", "period", "r.location").join(rows, ["report", "period"], "left")
+            .select("report", "period", F.coalesce("rows", F.lit(0)).alias("rows"), "location"))
