@@ -15,6 +15,7 @@ from clientele.operators import (
     graphs,
     loading,
     products,
+    recommendations,
     session_tables,
     sketches,
     traffic,
@@ -439,3 +440,8 @@ def publish_web_reports(spark: SparkSession, data_dir: str, target: str | None =
         rows = counts if rows is None else rows.union(counts)
     return (expected.select("r.report", "period", "r.location").join(rows, ["report", "period"], "left")
             .select("report", "period", F.coalesce("rows", F.lit(0)).alias("rows"), "location"))
+
+
+def recommend_products(spark: SparkSession, data_dir: str, before: str = "20170701") -> DataFrame:
+    """Ten products for every visitor to see on the next visit, learnt from the sessions before a day."""
+    return recommendations.recommend_products(_sessions(spark, data_dir, SESSION_PRODUCTS), before)
