@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientele.operators.funnel import PURCHASE
-from clientele.operators.ordering import number_in_group
 from clientele.operators.products import product_rows
 from clientele.runtime import shared_dir
 
@@ -45,14 +44,15 @@ def recommend_products(sessions: DataFrame, before: str = "20170701", n: int = 1
     products = seen.groupBy("productSKU").agg(F.count("*").alias("visitors"), F.count_if("bought").alias("buyers")).checkpoint()
     visitors = (seen.join(products, "productSKU").groupBy("fullVisitorId")
                 .agg(F.sum(prior / (F.col("visitors") + prior)).alias("trust"), F.count_if("bought").alias("owned")).checkpoint())
-    everyone = max(visitors.count(), 1)
+    everyone, most = visitors.agg(F.count("*"), F.coalesce(F.max("owned"), F.lit(0))).first()
     # Products without evidence rank by popularity, so the first n not bought are among the n + owned most popular.
-    popular = number_in_group(products.withColumn("all", F.lit(0)), ["all"], [F.desc("buyers"), "productSKU"], "place").select("place", "productSKU")
-    offered = (visitors.select("fullVisitorId", F.explode(F.sequence(F.lit(1), (F.col("owned") + n).cast("int"))).alias("place"))
-               .join(popular, "place").select(*VISITOR_PRODUCT, F.lit(0.0).alias("weight")))
+    # The list is as long as one visitor's purchases need, and never longer than the catalogue.
+    popular = F.array(*(F.lit(r.productSKU) for r in products.orderBy(F.desc("buyers"), "productSKU").limit(n + most).collect())).cast("array<string>")
+    offered = visitors.select("fullVisitorId", F.explode(F.slice(popular, 1, (F.col("owned") + n).cast("int"))).alias("productSKU"),
+                              F.lit(0.0).alias("weight"))
     evidence = (seen.join(related_products(seen, products, neighbours, prior), "productSKU")
                 .select("fullVisitorId", F.col("related").alias("productSKU"), "weight"))
-    score = F.round(F.col("weight") + F.col("trust") * F.col("buyers") / everyone, 12)
+    score = F.round(F.col("weight") + F.col("trust") * F.col("buyers") / max(everyone, 1), 12)
     best = Window.partitionBy("fullVisitorId").orderBy(F.desc("score"), "productSKU")
     return (offered.union(evidence).groupBy(*VISITOR_PRODUCT).agg(F.sum("weight").alias("weight"))
             .join(seen.where("bought"), VISITOR_PRODUCT, "left_anti").join(visitors, "fullVisitorId").join(products, "productSKU")
