@@ -21,7 +21,7 @@ ARCHIVE_PAGES = 1000
 
 
 def archive_records(pages: DataFrame, archive_pages: int = ARCHIVE_PAGES) -> DataFrame:
-    """Pages as WARC response records: ``archive``, ``offset``, ``page_id`` and the ``record``'s bytes.
+    """Pages as WARC response records: ``archive``, ``page_id`` and the ``record``'s bytes.
 
     An archive holds pages with neighbouring ids, at most ``archive_pages``
     different ones. A null url or page is written as an empty one; pages
@@ -32,22 +32,30 @@ def archive_records(pages: DataFrame, archive_pages: int = ARCHIVE_PAGES) -> Dat
                     F.lit(">\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")), F.lit("\r\nContent-Length: "),
                     F.octet_length(body).cast("string"), F.lit("\r\n\r\n"))
     record = F.concat(F.encode(head, "UTF-8"), body, F.encode(F.lit("\r\n\r\n"), "UTF-8"))
-    before = ("sum(octet_length(record)) OVER (PARTITION BY archive ORDER BY page_id, record "
-              "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
-    return (pages.select(F.coalesce(F.floor(F.col("page_id") / archive_pages), F.lit(-1)).alias("archive"), "page_id", record.alias("record"))
-            .select("archive", F.coalesce(F.expr(before), F.lit(0)).alias("offset"), "page_id", "record"))
+    return pages.select(F.coalesce(F.floor(F.col("page_id") / archive_pages), F.lit(-1)).alias("archive"), "page_id", record.alias("record"))
 
 
-def hash_tree(records: DataFrame) -> list[DataFrame]:
+def record_hashes(records: DataFrame) -> DataFrame:
+    """``archive``, ``offset``, ``page_id`` and ``hash`` of each record, laid out by id, then hash.
+
+    Records are hashed where they are read; only their hashes and sizes are
+    sorted to find the offsets. A null record counts as empty bytes.
+    """
+    record = F.coalesce("record", F.lit(b""))
+    before = "sum(size) OVER (PARTITION BY archive ORDER BY page_id, hash ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (records.select("archive", "page_id", F.octet_length(record).alias("size"), F.sha2(record, 256).alias("hash"))
+            .select("archive", F.coalesce(F.expr(before), F.lit(0)).alias("offset"), "page_id", "hash"))
+
+
+def hash_tree(hashes: DataFrame) -> list[DataFrame]:
     """Levels of (archive, node, hash), records first (``node`` is the offset), roots last.
 
-    ``records`` has ``archive``, ``offset`` and ``record``. Records at one
-    offset are hashed together; a null record counts as empty bytes.
+    ``hashes`` has ``archive``, ``offset`` and ``hash``. Records at one
+    offset are hashed together.
     """
-    shared_dir(records.sparkSession)
-    digest = F.sha2(F.coalesce("record", F.lit(b"")), 256)
+    shared_dir(hashes.sparkSession)
     together = F.sha2(F.array_join(F.array_sort(F.collect_list(F.struct("node", "hash"))).getField("hash"), ""), 256)
-    levels = [records.select("archive", F.col("offset").cast("long").alias("node"), digest.alias("hash")).checkpoint()]
+    levels = [hashes.select("archive", F.col("offset").cast("long").alias("node"), "hash").checkpoint()]
     for level in range(LEVELS):
         bits = FAN_BITS if level else RANGE_BITS
         above = F.shiftright("node", bits) if level < LEVELS - 1 else F.lit(0).cast("long")
