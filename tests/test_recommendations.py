@@ -45,3 +45,10 @@ def test_foresees_later_purchases(spark):
               .join(visitors, "fullVisitorId", "left_semi").join(products, "productSKU", "left_semi"))
     total, hit = bought.count(), bought.join(result, pair, "left_semi").count()
     assert total >= 200 and hit >= 0.15 * total, (hit, total)
+
+
+def test_candidates_stay_in_the_task_that_ranks_them(spark):
+    sessions = spark.createDataFrame([_session("v", "20170601", ("2", ["tent"]), ("6", ["stove"]))], SESSION_PRODUCTS)
+    plan = recommend_products(sessions, DAY)._jdf.queryExecution().executedPlan().toString()
+    ranking, candidates, _ = plan.partition("Generate explode")
+    assert candidates and "Exchange" not in ranking, plan
