@@ -10,9 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clientele.functions import row_digest
 from clientele.operators.products import product_rows
+from clientele.runtime import shared_dir
 
 SESSION_KEYS = ["fullVisitorId", "visitId", "date", "shard"]
+IDENTITY = ["fullVisitorId", "visitId", "visitStartTime", "shard"]
+# The hashes or digests of so many repeated rows are sent to every task; if there are more, whole rows are shuffled.
+FEW_REPEATS = 1_000_000
 
 
 def flatten_session_hits(sessions: DataFrame) -> DataFrame:
@@ -34,15 +39,25 @@ def flatten_hit_products(sessions: DataFrame) -> DataFrame:
 
 
 def session_copies(sessions: DataFrame) -> DataFrame:
-    """Each distinct session row once, all columns unchanged, plus ``copies``.
+    """One row per distinct session row: what identifies it, and in ``copies`` how many input rows were equal to it.
 
     Rows are equal when every column, nested values included, is equal;
-    NULLs compare equal. Partial aggregation collapses copies inside each
-    task before the shuffle.
+    NULLs compare equal. A digest stands for the columns that are not returned.
     """
-    return sessions.groupBy(*sessions.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return (sessions.groupBy(*IDENTITY, F.unhex(row_digest(*sessions.columns)).alias("digest"))
+            .agg(F.count(F.lit(1)).alias("copies")).drop("digest"))
 
 
 def distinct_sessions(sessions: DataFrame) -> DataFrame:
-    """Session rows with exact repeats removed; applying it again changes nothing."""
-    return sessions.distinct()
+    """Session rows with exact repeats removed; applying it again changes nothing.
+
+    Only hashes are shuffled to find the repeats. Rows whose hash is unique
+    stay where they are; the others are compared as a whole.
+    """
+    shared_dir(sessions.sparkSession)
+    marked = sessions.withColumn("hash", F.xxhash64(*sessions.columns))
+    repeated = marked.groupBy("hash").count().where("count > 1").select("hash").checkpoint()
+    if repeated.count() > FEW_REPEATS:
+        return sessions.distinct()
+    once, again = (marked.join(F.broadcast(repeated), "hash", how).select(*sessions.columns) for how in ("left_anti", "left_semi"))
+    return once.union(again.distinct())

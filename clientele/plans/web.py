@@ -327,16 +327,11 @@ def flatten_hit_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_session_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the session table without repeated rows, partitioned by shard.
 
-    The distinct rows and their copy counts are computed once and
-    checkpointed to the shared folder; the table is written from that
-    checkpoint and the returned report (identity and copy count per
-    distinct row) reads it too.
+    Returns a report on the written rows: identity and copy count of each.
     """
     sessions = _sessions(spark, data_dir)
-    run = new_run_dir(spark, "dedup_session_rows")
-    counted = session_tables.session_copies(sessions).checkpoint()
-    write_partitioned(counted.drop("copies"), f"{run}/sessions")
-    return counted.select("fullVisitorId", "visitId", "visitStartTime", "shard", "copies")
+    write_partitioned(session_tables.distinct_sessions(sessions), f"{new_run_dir(spark, 'dedup_session_rows')}/sessions")
+    return session_tables.session_copies(sessions)
 
 
 def approx_monthly_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
