@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientele.functions import row_digest
+from clientele.operators.session_tables import distinct_sessions
 from clientele.operators.traffic import REVENUE, TRANSACTIONS
 
 VISIT, HIT, PRODUCT = ["visit_key"], ["visit_key", "hit_index"], ["visit_key", "hit_index", "product_index"]
@@ -15,8 +16,7 @@ REFERENCES = {("hits", "visits"): VISIT, ("hit_products", "hits"): HIT, ("visits
 
 def keyed_visits(sessions: DataFrame) -> DataFrame:
     """Each distinct session row once, with a ``visit_key`` that follows from its values alone."""
-    return (sessions.groupBy(row_digest(*sessions.columns).alias("visit_key"))
-            .agg(F.any_value(F.struct(*sessions.columns)).alias("visit")).select("visit_key", "visit.*"))
+    return distinct_sessions(sessions).select(row_digest(*sessions.columns).alias("visit_key"), *sessions.columns)
 
 
 def hit_rows(visits: DataFrame) -> DataFrame:

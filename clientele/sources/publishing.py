@@ -58,9 +58,13 @@ def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:
 
 
 def check_keys(written: Written, keys: Mapping[str, list[str]], references: Mapping[tuple[str, str], list[str]]) -> None:
-    """Raise if a table's key repeats, or if a (table, other) pair has rows whose columns are not in the other table."""
+    """Raise if a table's key repeats, or if a (table, other) pair has rows whose columns are not in the other table.
+
+    Keys repeat only if their short hashes do, so whole keys are counted only then.
+    """
     for name, columns in keys.items():
-        if not written[name].groupBy(*columns).count().where("count > 1").isEmpty():
+        hashes, whole = (written[name].groupBy(*by).count().where("count > 1") for by in ([F.xxhash64(*columns)], columns))
+        if not hashes.isEmpty() and not whole.isEmpty():
             raise ValueError(f"{name}: {', '.join(columns)} repeats")
     for (name, other), columns in references.items():
         if not written[name].select(*columns).join(written[other], columns, "left_anti").isEmpty():

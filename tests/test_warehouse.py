@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clientele.operators import warehouse
 from clientele.plans import web
 from clientele.runtime import new_run_dir
 from clientele.sources import read_table
@@ -46,3 +47,10 @@ def test_failed_run_leaves_the_tables_before(spark):
     assert read_published(spark, target, "a").count() == 3
     with pytest.raises(ValueError):
         read_published(spark, target, "b")
+
+
+def test_visits_without_copies_are_not_shuffled(spark, sf0001):
+    visits = warehouse.keyed_visits(read_table(spark, sf0001, "sessions"))
+    plan = visits._jdf.queryExecution().executedPlan().toString()
+    first, scan, _ = plan.partition("FileScan")
+    assert scan and "Exchange" not in first, plan
