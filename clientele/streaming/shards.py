@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from clientele.functions import percentage, row_digest, scale_micros
 from clientele.operators.funnel import ADD_TO_CART, PURCHASE, VIEW
+from clientele.operators.session_tables import FEW_REPEATS
 from clientele.operators.traffic import PAGEVIEWS, REVENUE, TRANSACTIONS, session_month
+from clientele.runtime import shared_dir
 from clientele.sources import snapshots
 from clientele.sources.schemas import SESSION_FUNNEL, SESSIONS
 
@@ -188,26 +190,37 @@ def run_dedup_sessions(spark: SparkSession, landing_dir: str, checkpoint_dir: st
     passed in the same shard or up to two days before. Rows are compared by a
     128-bit digest that is kept with them, so the output is also the job's
     memory: a batch reads the digests of the last two days and nothing else.
+    Rows whose digest is new are written from where they were read; only those
+    delivered before or more than once are brought together.
     Every micro-batch adds one version that counts once it is complete, and a
     batch that is run again replaces its own, so a restart neither drops a first
     copy nor passes a second one. Read the output with ``passed_sessions``.
     """
+    shared_dir(spark)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         name, own = f"{batch_id:012d}", [c for c in batch.columns if c != "shard"]
         first = batch.agg(F.min("shard")).first()[0]
         if first is None:
             return
         earliest = datetime.datetime.strptime(first, "%Y%m%d").date() - datetime.timedelta(days=LATENESS_DAYS)
-        copies = (batch.groupBy(F.unhex(row_digest(*own)).alias("digest"))
-                  .agg(F.array_sort(F.collect_set("shard")).alias("shards"), F.any_value(F.struct(*own)).alias("row"))
-                  .join(_recent_passes(spark, output_dir, name, earliest), "digest", "left"))
+        rows = batch.withColumn("digest", F.unhex(row_digest(*own)))
+        repeated = (rows.groupBy("digest").agg(F.count("*").alias("n")).join(_recent_passes(spark, output_dir, name, earliest), "digest", "left")
+                    .where("n > 1 OR last IS NOT NULL").select("digest", "last").checkpoint())
+        few = repeated.count() <= FEW_REPEATS
+        repeated = F.broadcast(repeated) if few else repeated
+        copies = (rows.join(repeated, "digest")
+                  .groupBy("digest").agg(F.array_sort(F.collect_set("shard")).alias("shards"), F.any_value(F.struct(*own)).alias("row"),
+                                         F.any_value("last").alias("last")))
         days = lambda shard: F.unix_date(F.to_date(shard, "yyyyMMdd"))
         start = F.struct(F.col("last"), F.array().cast("array<string>").alias("passing"))
         passing = F.aggregate("shards", start, lambda seen, shard: F.when(
             seen["last"].isNull() | (days(shard) - days(seen["last"]) > LATENESS_DAYS),
             F.struct(shard.alias("last"), F.array_append(seen["passing"], shard).alias("passing"))).otherwise(seen))
         passed = copies.select("digest", "row.*", F.explode(passing["passing"]).alias("shard"))
-        passed.hint("rebalance", "shard").write.mode("overwrite").partitionBy("shard").parquet(
+        new = rows.join(repeated, "digest", "left_anti").select(*passed.columns)
+        passed = new.union(passed.hint("rebalance", "shard")) if few else new.union(passed).hint("rebalance", "shard")
+        passed.write.mode("overwrite").partitionBy("shard").parquet(
             snapshots.snapshot_path(output_dir, name))
     run_available(read_shards(spark, landing_dir, files_per_batch).writeStream.foreachBatch(write), checkpoint_dir)
 

@@ -80,3 +80,20 @@ def test_each_cart_comes_once(spark):
         carts.close_abandoned_carts(spark, f"{run}/carts")
         found = [tuple(r) for r in carts.abandoned_carts(spark, f"{run}/carts").collect()]
         assert len(found) == len(set(found)) and set(found) == expected
+
+
+@pytest.mark.parametrize("few", [shards.FEW_REPEATS, 0])
+def test_new_rows_are_written_as_they_were_delivered(spark, sf001, monkeypatch, few):
+    monkeypatch.setattr(shards, "FEW_REPEATS", few)
+    rows = read_table(spark, sf001, "sessions").distinct().orderBy("visitId", "fullVisitorId").limit(200).checkpoint()
+    run = new_run_dir(spark, "dedup_order_test")
+    args = (spark, f"{run}/landing", f"{run}/checkpoint", f"{run}/out")
+    deliver(rows, f"{run}/landing", "20170130")
+    shards.run_dedup_sessions(*args)
+    passed, delivered = ([tuple(r) for r in df.select("visitId", "fullVisitorId").collect()] for df in (shards.passed_sessions(spark, f"{run}/out"), rows))
+    assert passed == delivered if few else sorted(passed) == sorted(delivered)
+    deliver(rows.limit(50).union(rows.limit(50)), f"{run}/landing", "20170202")
+    deliver(rows.limit(50), f"{run}/landing", "20170203")
+    shards.run_dedup_sessions(*args)
+    counts = {r["shard"]: r["count"] for r in shards.passed_sessions(spark, f"{run}/out").groupBy("shard").count().collect()}
+    assert counts == {"20170130": 200, "20170202": 50}
